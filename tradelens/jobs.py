@@ -203,3 +203,153 @@ def transactions_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_avg_value_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.flow_avg_value_per_country_year(feed_records(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ audits
+
+from tradelens.plans import audit as Q  # noqa: E402
+from tradelens.plans import estimates as E  # noqa: E402
+from tradelens.plans import revisions as V  # noqa: E402
+
+
+def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the clean feed lines, not stored."""
+    return Q.clean_trade_records(feed_records(spark, tables_dir))
+
+
+def clean_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed table and the quarantine as Parquet; return the typed table as stored.
+
+    Both tables come from one classified pass over the feed: the
+    classification is written once (partitioned by outcome), so each line
+    lands in exactly one of the two tables.
+    """
+    base = new_run_dir(spark, "clean_trade_records")
+    classified = Q.classify_records(feed_records(spark, tables_dir))
+    typed_path, quarantine_path = f"{base}/typed", f"{base}/quarantine"
+    sinks.write_table(classified.where(F.col("reason").isNull()).select(*Q.typed_columns()), typed_path)
+    sinks.write_table(
+        classified.where(F.col("reason").isNotNull()).select("feed_file", "byte_offset", "line", "reason"),
+        quarantine_path,
+    )
+    return spark.read.parquet(typed_path)
+
+
+def line_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.line_quality_summary(feed_lines(spark, tables_dir))
+
+
+def feed_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.feed_manifest_check(feed_lines(spark, tables_dir), load_table(spark, tables_dir, "feed_files"))
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_lines(feed_lines(spark, tables_dir))
+
+
+def report_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.report_totals_reconciliation(feed_lines(spark, tables_dir))
+
+
+def mean_within_range_check(spark: SparkSession, tables_dir: str, country: str = R.DEFAULT_COUNTRY) -> DataFrame:
+    return Q.mean_within_range_check(feed_records(spark, tables_dir), country)
+
+
+def unknown_commodity_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.unknown_commodity_codes(feed_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
+
+
+def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.country_spelling_variants(feed_records(spark, tables_dir))
+
+
+def code_year_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.code_year_validity(clean_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
+
+
+def persist_split_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the split records once as Parquet and return the stored table.
+
+    Reports can then run from the stored table (``reports_from_stored``)
+    instead of splitting the text again.
+    """
+    path = new_run_dir(spark, "split_records")
+    recs = feed_records(spark, tables_dir).select(
+        *LINE_ID, "line", "landed_at", "n_fields", *P.FIELD_NAMES
+    )
+    sinks.write_table(recs, path)
+    return spark.read.parquet(path)
+
+
+def report_from_stored(spark: SparkSession, stored_path: str, name: str) -> DataFrame:
+    """Run one of the eight reports from a stored split-records table."""
+    return R.run_report(spark.read.parquet(stored_path), name)
+
+
+# ------------------------------------------------------------- corrections
+
+
+def latest_revision_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions"))
+
+
+def apply_trade_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the typed table by year, merge the latest corrections into it in place, return it.
+
+    Only the years that corrections touch are rewritten (dynamic partition
+    overwrite); the merge is staged first because a table cannot be read and
+    overwritten by the same job.
+    """
+    from tradelens.plans.store import merge_corrections_into_store
+
+    base = new_run_dir(spark, "typed_store")
+    store = f"{base}/typed"
+    typed = Q.clean_trade_records(feed_records(spark, tables_dir)).withColumn(
+        "revision_id", F.lit(None).cast("bigint")
+    )
+    typed.write.mode("errorifexists").partitionBy("year").parquet(store)
+    corrections = V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions"))
+    merge_corrections_into_store(spark, store, corrections, f"{base}/staging-1")
+    return spark.read.parquet(store).select(*V.MERGED_COLUMNS)
+
+
+DEFAULT_CUTOFF = "2018-07-01 00:00:00"
+
+
+def _ranges_of_lines(lines: DataFrame) -> DataFrame:
+    return R.value_range_per_country_year(P.split_records(P.drop_header_lines(lines)))
+
+
+def incremental_value_range_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Store the range report of lines landed before ``cutoff``, then merge in only the newer lines."""
+    lines = feed_lines(spark, tables_dir)
+    before = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
+    base = new_run_dir(spark, "value_ranges")
+    stored_path, merged_path = f"{base}/v1", f"{base}/v2"
+    sinks.write_table(_ranges_of_lines(lines.where(before)), stored_path)
+    new = _ranges_of_lines(lines.where(~before))
+    sinks.write_table(V.merge_value_ranges(spark.read.parquet(stored_path), new), merged_path)
+    return spark.read.parquet(merged_path)
+
+
+# --------------------------------------------------------------- estimates
+
+
+def approx_distinct_commodities_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_commodities_per_country(clean_records(spark, tables_dir))
+
+
+def approx_distinct_countries_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_countries_per_year(clean_records(spark, tables_dir))
+
+
+def approx_value_quantiles_per_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_value_quantiles_per_flow(clean_records(spark, tables_dir))
+
+
+def approx_top_countries(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return E.approx_top_countries(clean_records(spark, tables_dir), k)
+
+
+def sampled_transactions_per_year(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
+    return E.sampled_transactions_per_year(feed_records(spark, tables_dir), fraction)

@@ -1,0 +1,21 @@
+"""Join helpers.
+
+A side is broadcast only after its size is checked: ``bounded_broadcast``
+counts the rows of the candidate side (a cheap job over a small table) and
+falls back to a plain join, planned by Spark as a shuffle join, when the
+side is larger than the bound.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
