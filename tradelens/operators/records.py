@@ -56,8 +56,9 @@ def split_records(lines: DataFrame, column: str = "line") -> DataFrame:
     past the tenth are counted in ``n_fields`` but not kept. All input
     columns are kept, so file name and offset travel with the record.
     """
-    fields = field_array(F.col(column))
-    with_fields = lines.withColumn("_fields", fields)
+    # The split runs once per line: the generator is a barrier that keeps
+    # Catalyst from copying the split into every pushed-down predicate.
+    with_fields = lines.select(*lines.columns, F.explode(F.array(field_array(F.col(column)))).alias("_fields"))
     out = with_fields.select(
         *[F.col(c) for c in lines.columns],
         field_count("_fields").cast("int").alias("n_fields"),

@@ -32,6 +32,11 @@ DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 QUARANTINE_REASONS = ("width", "year", "value", "country", "flow")
 
+TYPED_COLUMN_NAMES = (
+    "feed_file", "byte_offset", "country", "year", "comm_code", "commodity", "flow",
+    "trade_usd", "weight_kg", "quantity_name", "quantity", "category",
+)
+
 
 def _decimal(c: Column) -> Column:
     s = strip(c)
