@@ -353,3 +353,20 @@ def approx_top_countries(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 def sampled_transactions_per_year(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
     return E.sampled_transactions_per_year(feed_records(spark, tables_dir), fraction)
+
+
+# ------------------------------------------------------------------ models
+
+from tradelens.plans import models as M  # noqa: E402
+
+
+def country_trade_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.country_trade_profile_clusters(clean_records(spark, tables_dir))
+
+
+def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.category_from_description(clean_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
+
+
+def trade_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.trade_value_forecast(clean_records(spark, tables_dir))

@@ -79,3 +79,5 @@ WHERE n_fields >= 6 AND integer_value IS NOT NULL"""
 
 REJECTED_VALUE_ROWS_SQL = FEED_RECORDS_SQL + """SELECT feed_file, byte_offset, line, value_text FROM vals
 WHERE n_fields >= 6 AND raw_year_ok AND integer_value IS NULL"""
+
+FEED_FILE_LINES_SQL = "SELECT feed_file, line FROM trade_feed"

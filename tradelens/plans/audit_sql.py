@@ -150,3 +150,17 @@ GROUP BY ALL"""
 
 PERSIST_SPLIT_RECORDS_SQL = FEED_RECORDS_SQL + """SELECT feed_file, byte_offset, line, landed_at, n_fields, country,
   year, comm_code, commodity, flow, value_text, weight_text, quantity_name, quantity_text, category FROM rec"""
+
+LINES_PER_LANDING_DAY_SQL = """
+WITH l AS (
+  SELECT feed_file, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, line,
+    CASE WHEN line = '' THEN [''] WHEN rtrim(line, ';') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(line, ';'), ';') END AS f
+  FROM trade_feed
+), y AS (
+  SELECT *, regexp_replace(f[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS year_s FROM l
+)
+SELECT day, count(DISTINCT feed_file) AS n_files, count(*) AS n_lines,
+  count(*) FILTER (WHERE NOT starts_with(line, 'country_or_area') AND len(f) >= 2
+                   AND regexp_full_match(year_s, '[0-9]{4}') AND year_s < '2000') AS n_old_year_lines
+FROM y GROUP BY day"""

@@ -66,3 +66,8 @@ FLOW_AVG_VALUE_PER_COUNTRY_YEAR_SQL = FEED_RECORDS_SQL + """SELECT lower(country
   year_s AS year, sum(real_value) / count(*) AS avg_value, count(*) AS n_values
 FROM vals WHERE n_fields >= 6 AND year_ok AND real_value IS NOT NULL AND flow_s <> '' AND country_s <> ''
 GROUP BY ALL"""
+
+COUNTRY_AVG_VALUE_PER_YEAR_WITH_COUNT_SQL = FEED_RECORDS_SQL + """SELECT year_s AS year,
+  sum(real_value) / count(*) AS avg_value, count(*) AS n_values
+FROM vals WHERE n_fields >= 6 AND lower(country_s) = 'brazil' AND year_ok AND real_value IS NOT NULL
+GROUP BY 1"""
