@@ -370,3 +370,7 @@ def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def trade_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.trade_value_forecast(clean_records(spark, tables_dir))
+
+
+def trade_balance_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.trade_balance_per_country_year(clean_records(spark, tables_dir))

@@ -249,3 +249,24 @@ def code_year_validity(clean: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("last_year").isNotNull() & (F.col("year") > F.col("last_year"))
     )
     return j.where(outside).select("comm_code", "year", "n_lines", "first_year", "last_year")
+
+
+def trade_balance_per_country_year(clean: DataFrame) -> DataFrame:
+    """Exports minus imports of clean lines per upper-cased country and year.
+
+    Re-exports and re-imports are not part of the balance. Both sides and
+    their line counts are kept; a side without lines has value 0.
+    """
+    flows = clean.where(F.col("flow").isin("EXPORT", "IMPORT"))
+    is_export = F.col("flow") == F.lit("EXPORT")
+    value = F.col("trade_usd").cast("decimal(38,0)")
+    agg = flows.groupBy(F.upper("country").alias("country"), "year").agg(
+        F.sum(F.when(is_export, value).otherwise(F.lit(0))).alias("export_value"),
+        F.sum(F.when(~is_export, value).otherwise(F.lit(0))).alias("import_value"),
+        F.sum(F.when(is_export, 1).otherwise(0)).cast("bigint").alias("n_export"),
+        F.sum(F.when(~is_export, 1).otherwise(0)).cast("bigint").alias("n_import"),
+    )
+    return agg.select(
+        "country", "year", "export_value", "import_value",
+        (F.col("export_value") - F.col("import_value")).alias("balance"), "n_export", "n_import",
+    )

@@ -164,3 +164,13 @@ SELECT day, count(DISTINCT feed_file) AS n_files, count(*) AS n_lines,
   count(*) FILTER (WHERE NOT starts_with(line, 'country_or_area') AND len(f) >= 2
                    AND regexp_full_match(year_s, '[0-9]{4}') AND year_s < '2000') AS n_old_year_lines
 FROM y GROUP BY day"""
+
+TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLASSIFIED_SQL + """SELECT upper(country) AS country, year,
+  CAST(sum(CASE WHEN flow = 'EXPORT' THEN trade_usd ELSE 0 END) AS DECIMAL(38,0)) AS export_value,
+  CAST(sum(CASE WHEN flow = 'IMPORT' THEN trade_usd ELSE 0 END) AS DECIMAL(38,0)) AS import_value,
+  CAST(sum(CASE WHEN flow = 'EXPORT' THEN trade_usd ELSE 0 END) - sum(CASE WHEN flow = 'IMPORT' THEN trade_usd ELSE 0 END)
+       AS DECIMAL(38,0)) AS balance,
+  count(*) FILTER (WHERE flow = 'EXPORT') AS n_export,
+  count(*) FILTER (WHERE flow = 'IMPORT') AS n_import
+FROM clean WHERE flow IN ('EXPORT', 'IMPORT')
+GROUP BY ALL"""
