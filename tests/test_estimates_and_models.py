@@ -125,3 +125,15 @@ def test_incremental_range_merge_equals_full_report_for_any_cutoff(spark, sf001)
         assert _rows(jobs.incremental_value_range_merge(spark, sf001, cutoff)) == full
     ranges = jobs.value_range_per_country_year(spark, sf001)
     assert _rows(V.merge_value_ranges(V.merge_value_ranges(ranges, ranges), ranges)) == full
+
+
+def test_each_non_header_line_is_clean_or_quarantined_once(spark, odd_dir):
+    from tradelens.plans import audit as Q
+
+    recs = jobs.feed_records(spark, odd_dir)
+    classified = Q.classified_table(recs)
+    typed, quarantined = Q.typed_part(classified), Q.quarantine_part(classified)
+    assert typed.count() + quarantined.count() == recs.count()
+    keys = typed.select("feed_file", "byte_offset").unionByName(quarantined.select("feed_file", "byte_offset"))
+    assert keys.distinct().count() == recs.select("feed_file", "byte_offset").distinct().count()
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= set(Q.QUARANTINE_REASONS)

@@ -218,21 +218,21 @@ def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the typed table and the quarantine as Parquet; return the typed table as stored.
+    """Write the typed table and the quarantine in one pass; return the typed table as stored.
 
-    Both tables come from one classified pass over the feed: the
-    classification is written once (partitioned by outcome), so each line
-    lands in exactly one of the two tables.
+    The classified lines are written once, partitioned by outcome:
+    ``outcome=clean`` is the typed table and ``outcome=quarantine`` the
+    quarantine (see ``stored_quarantine``), so each line lands in exactly one.
     """
     base = new_run_dir(spark, "clean_trade_records")
-    classified = Q.classify_records(feed_records(spark, tables_dir))
-    typed_path, quarantine_path = f"{base}/typed", f"{base}/quarantine"
-    sinks.write_table(classified.where(F.col("reason").isNull()).select(*Q.typed_columns()), typed_path)
-    sinks.write_table(
-        classified.where(F.col("reason").isNotNull()).select("feed_file", "byte_offset", "line", "reason"),
-        quarantine_path,
-    )
-    return spark.read.parquet(typed_path)
+    classified = Q.classified_table(feed_records(spark, tables_dir))
+    classified.write.mode("errorifexists").partitionBy("outcome").parquet(base)
+    return Q.typed_part(spark.read.parquet(base))
+
+
+def stored_quarantine(spark: SparkSession, classified_path: str) -> DataFrame:
+    """The quarantine part of a table written by ``clean_trade_records``."""
+    return Q.quarantine_part(spark.read.parquet(classified_path))
 
 
 def line_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,34 @@ def clean_trade_records(records: DataFrame) -> DataFrame:
     return classify_records(records).where(F.col("reason").isNull()).select(*typed_columns())
 
 
+def classified_table(records: DataFrame) -> DataFrame:
+    """Every non-header line once, with ``outcome`` 'clean' or 'quarantine'.
+
+    Clean lines carry the typed columns; quarantined ones carry the raw line
+    and the first failing test. Written partitioned by ``outcome``, this is
+    the typed table and the quarantine from a single scan, and each line is
+    in exactly one of them by construction.
+    """
+    reason = failed_test()
+    clean = reason.isNull()
+    typed = [F.when(clean, c) if name not in ("feed_file", "byte_offset") else c
+             for name, c in zip(TYPED_COLUMN_NAMES, typed_columns())]
+    return records.select(
+        *[c.alias(name) for name, c in zip(TYPED_COLUMN_NAMES, typed)],
+        F.when(~clean, F.col("line")).alias("line"),
+        reason.alias("reason"),
+        F.when(clean, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+
+
+def typed_part(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome") == "clean").select(*TYPED_COLUMN_NAMES)
+
+
+def quarantine_part(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome") == "quarantine").select("feed_file", "byte_offset", "line", "reason")
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Every other non-header line with its first failing test."""
     return classify_records(records).where(F.col("reason").isNotNull()).select(
@@ -154,12 +182,27 @@ def feed_manifest_check(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
     """Exact line texts delivered two or more times, within or across files.
 
-    Counted in two grouped steps, (line, file) then line, each with map-side
-    combining, so a line repeated across a third of the feed is collapsed
-    per task before any shuffle.
+    First only a 96-bit fingerprint of each line is shuffled to find
+    fingerprints seen twice; then just the lines with such a fingerprint are
+    grouped by their exact text, (line, file) first and line second, each
+    with map-side combining. A line repeated across a third of the feed is
+    collapsed per task before any shuffle, and unique lines never move their
+    text. Fingerprint collisions only add candidates, which the exact
+    grouping drops.
     """
     data = lines.where((F.col("line") != F.lit("")) & ~F.col("line").startswith(header_prefix))
-    per_file = data.groupBy("line", "feed_file").agg(
+    fingerprint = [F.xxhash64("line").alias("_h1"), F.hash("line").alias("_h2")]
+    seen_twice = (
+        data.select(*fingerprint)
+        .groupBy("_h1", "_h2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h1", "_h2")
+    )
+    candidates = data.select("line", "feed_file", "landed_at", *fingerprint).join(
+        bounded_broadcast(seen_twice), ["_h1", "_h2"], "left_semi"
+    )
+    per_file = candidates.groupBy("line", "feed_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_landed_at")
     )
     return (
