@@ -97,3 +97,21 @@ def test_one_scan_reads_the_feed_once(spark, sf001):
     groups = one_scan.report_groups(feed_records(spark, sf001))
     plan = groups._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == 1 or plan.count("Scan parquet") == 1
+
+
+def test_one_scan_lines_equal_each_report_alone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tradelens.jobs import feed_records
+    from tradelens.operators.ordering import sort_by_key
+
+    recs = feed_records(spark, sf001)
+    together = one_scan.report_lines(one_scan.report_groups(recs)).collect()
+    by_report = {}
+    for r in together:
+        by_report.setdefault(r.report, []).append((r.position, r.text))
+    for name in R.REPORT_NAMES:
+        layout = R.report_layout(name)
+        alone = sort_by_key(R.run_report(recs, name).withColumn("text", layout.text), list(layout.keys))
+        want = sorted((r.position, r.text) for r in alone.select("position", "text").collect())
+        assert sorted(by_report.get(name, [])) == want, name

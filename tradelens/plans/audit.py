@@ -26,6 +26,7 @@ from tradelens.operators.records import (
     width_exactly,
 )
 from tradelens.plans import reports as R
+from tradelens.sources.sinks import checkpoint_dir
 
 # A plain decimal number: sign, digits, fraction, exponent.
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -199,6 +200,10 @@ def duplicate_lines(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> Dat
         .where(F.col("_n") >= 2)
         .select("_h1", "_h2")
     )
+    # Materialised once in the shared checkpoint folder, so sizing it for the
+    # broadcast decision does not run the fingerprint shuffle a second time.
+    checkpoint_dir(lines.sparkSession)
+    seen_twice = seen_twice.checkpoint(eager=True)
     candidates = data.select("line", "feed_file", "landed_at", *fingerprint).join(
         bounded_broadcast(seen_twice), ["_h1", "_h2"], "left_semi"
     )

@@ -106,7 +106,7 @@ def category_from_description(clean: DataFrame, codes: DataFrame, seed: int = 11
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15),
         IDF(inputCol="tf", outputCol="features"),
         indexer,
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),

@@ -20,11 +20,11 @@ from tradelens.operators.aggregates import MAJOR_MINOR_LABELS
 from tradelens.plans import reports as R
 
 
-def _tag(name: str, accepted, k1, k2=None, real=None, whole=None):
+def _tag(report_id: int, accepted: str, k1, k2=None, real=None, whole=None):
     return F.when(
-        accepted,
+        F.col(accepted),
         F.struct(
-            F.lit(name).alias("report"),
+            F.lit(report_id).alias("rid"),
             k1.cast("string").alias("k1"),
             (k2 if k2 is not None else F.lit(None)).cast("string").alias("k2"),
             (real if real is not None else F.lit(None)).cast("double").alias("real"),
@@ -35,21 +35,43 @@ def _tag(name: str, accepted, k1, k2=None, real=None, whole=None):
 
 def report_groups(records: DataFrame, country: str = R.DEFAULT_COUNTRY, year: str = R.DEFAULT_YEAR,
                   flow: str = R.DEFAULT_FLOW) -> DataFrame:
-    """Aggregated groups of all eight reports: report, k1, k2 and the measures."""
-    real = real_value("value_text")
+    """Aggregated groups of all eight reports: report, k1, k2 and the measures.
+
+    One projection evaluates every report's acceptance rule and key per line,
+    so shared parts (stripped year, parsed value) are computed once; a
+    generator then emits one small tagged row per accepting report, keyed by
+    a report number rather than its name.
+    """
+    per_line = records.select(
+        F.coalesce(R.accepts_country_count(country), F.lit(False)).alias("a1"),
+        F.coalesce(R.accepts_year_count(), F.lit(False)).alias("a2"),
+        F.coalesce(R.accepts_category_count(), F.lit(False)).alias("a3"),
+        F.coalesce(R.accepts_flow_count(), F.lit(False)).alias("a4"),
+        F.coalesce(R.accepts_country_mean(country), F.lit(False)).alias("a5"),
+        F.coalesce(R.accepts_country_year_extremes(country, year), F.lit(False)).alias("a6"),
+        F.coalesce(R.accepts_country_flow_mean(country, flow), F.lit(False)).alias("a7"),
+        F.coalesce(R.accepts_value_range(), F.lit(False)).alias("a8"),
+        strip("year").alias("year_key"),
+        normalize("category", "lower").alias("category_key"),
+        normalize("flow", "upper").alias("flow_key"),
+        normalize("country", "upper").alias("country_key"),
+        F.col("year").alias("raw_year"),
+        real_value("value_text").alias("real"),
+        integer_value("value_text").alias("whole"),
+    )
+    y, r = F.col("year_key"), F.col("real")
     tags = F.array(
-        _tag("country_transaction_count", R.accepts_country_count(country), F.lit(country)),
-        _tag("transactions_per_year", R.accepts_year_count(), strip("year")),
-        _tag("transactions_per_category", R.accepts_category_count(), normalize("category", "lower")),
-        _tag("transactions_per_flow", R.accepts_flow_count(), normalize("flow", "upper")),
-        _tag("country_avg_value_per_year", R.accepts_country_mean(country), strip("year"), real=real),
-        _tag("country_year_value_extremes", R.accepts_country_year_extremes(country, year), F.lit(""), real=real),
-        _tag("country_flow_avg_value_per_year", R.accepts_country_flow_mean(country, flow), strip("year"), real=real),
-        _tag("value_range_per_country_year", R.accepts_value_range(), normalize("country", "upper"),
-             F.col("year"), whole=integer_value("value_text")),
+        _tag(1, "a1", F.lit(country)),
+        _tag(2, "a2", y),
+        _tag(3, "a3", F.col("category_key")),
+        _tag(4, "a4", F.col("flow_key")),
+        _tag(5, "a5", y, real=r),
+        _tag(6, "a6", F.lit(""), real=r),
+        _tag(7, "a7", y, real=r),
+        _tag(8, "a8", F.col("country_key"), F.col("raw_year"), whole=F.col("whole")),
     )
-    tagged = records.select(F.inline(F.filter(tags, lambda t: t.isNotNull())))
-    return tagged.groupBy("report", "k1", "k2").agg(
+    tagged = per_line.select(F.explode(tags).alias("t")).where(F.col("t").isNotNull()).select("t.*")
+    groups = tagged.groupBy("rid", "k1", "k2").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("real").alias("avg_real"),
         F.min("real").alias("min_real"),
@@ -57,6 +79,9 @@ def report_groups(records: DataFrame, country: str = R.DEFAULT_COUNTRY, year: st
         F.min("whole").alias("min_whole"),
         F.max("whole").alias("max_whole"),
     )
+    name = F.element_at(F.array(*[F.lit(n) for n in R.REPORT_NAMES]), F.col("rid"))
+    return groups.select(name.alias("report"), "k1", "k2", "n", "avg_real", "min_real", "max_real",
+                         "min_whole", "max_whole")
 
 
 def report_lines(groups: DataFrame, labels: tuple[str, str] = MAJOR_MINOR_LABELS) -> DataFrame:
