@@ -16,19 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_report_text(df: DataFrame, path: str, keys: Sequence[str], text: str = "text") -> None:
-    """Write ``text`` as one file in ascending byte order of ``keys``.
-
-    Fails if ``path`` exists. No quoting or escaping, ``\\n`` after every line.
+def write_report_text(df: DataFrame, path: str, keys: Sequence[str], text: str = "text",
+                      single_file: bool = True, mode: str = "errorifexists") -> None:
+    """Write ``text`` in ascending byte order of ``keys``, without header.
+
+    With ``single_file`` (the default) the rows are gathered into one sorted
+    file, which suits report results (one row per group). Otherwise the rows
+    are range-partitioned by the keys and written by many tasks, the files
+    being in key order by their part numbers. The default ``mode`` fails if
+    ``path`` exists. No quoting or escaping, ``\\n`` after every line.
     """
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*keys)
-        .select(text)
-        .write.mode("errorifexists")
-        .option("lineSep", "\n")
-        .text(path)
-    )
+    if single_file:
+        ordered = df.repartition(1).sortWithinPartitions(*keys)
+    else:
+        ordered = df.orderBy(*keys)
+    ordered.select(text).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:
