@@ -44,49 +44,36 @@ def _decimal(c: Column) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def failed_test(records: DataFrame | None = None) -> Column:
-    """First failing cleanliness test of a split record, or null for a clean line.
-
-    Clean: width exactly 10, stripped year of four ASCII digits, stripped
-    value an optional sign and ASCII digits within 64 bits, stripped country
-    and flow not empty.
-    """
-    return (
-        F.when(~width_exactly(10), F.lit("width"))
-        .when(~valid_year(trim=True), F.lit("year"))
-        .when(integer_value(strip("value_text")).isNull(), F.lit("value"))
-        .when(strip("country") == F.lit(""), F.lit("country"))
-        .when(strip("flow") == F.lit(""), F.lit("flow"))
-    )
-
+def clean_trade_records(records: DataFrame) -> DataFrame:
+    """Typed rows of the clean lines (repeats kept)."""
+    return typed_part(classified_table(records))
 
-def typed_columns() -> list[Column]:
-    """The typed trade columns of a clean split record."""
-    category = normalize("category", "lower")
-    return [
-        F.col("feed_file"),
-        F.col("byte_offset"),
-        strip("country").alias("country"),
-        strip("year").cast("int").alias("year"),
-        strip("comm_code").alias("comm_code"),
-        strip("commodity").alias("commodity"),
-        normalize("flow", "upper").alias("flow"),
-        integer_value(strip("value_text")).alias("trade_usd"),
-        _decimal(F.col("weight_text")).alias("weight_kg"),
-        strip("quantity_name").alias("quantity_name"),
-        _decimal(F.col("quantity_text")).alias("quantity"),
-        F.when(category != F.lit(""), category).alias("category"),
-    ]
 
+STRIPPED_FIELDS = ("country", "year", "comm_code", "commodity", "flow", "value_text",
+                   "weight_text", "quantity_name", "quantity_text", "category")
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Split records with a ``reason`` column: null for clean lines."""
-    return records.withColumn("reason", failed_test())
 
+def tested_records(records: DataFrame, keep: tuple[str, ...] = ("feed_file", "byte_offset", "line", "n_fields")) -> DataFrame:
+    """Split records with every field stripped, the integer value and ``reason``.
 
-def clean_trade_records(records: DataFrame) -> DataFrame:
-    """Typed rows of the clean lines (repeats kept)."""
-    return classify_records(records).where(F.col("reason").isNull()).select(*typed_columns())
+    ``reason`` is the first failing cleanliness test, or null for a clean
+    line. Clean: width exactly 10, stripped year of four ASCII digits,
+    stripped value an optional sign and ASCII digits within 64 bits,
+    stripped country and flow not empty. Fields are stripped once and the
+    value parsed once; each stage is a projection that Catalyst keeps
+    separate because its outputs are used several times.
+    """
+    stripped = records.select(*keep, *[strip(c).alias(c) for c in STRIPPED_FIELDS])
+    valued = stripped.select("*", integer_value("value_text").alias("trade_usd"))
+    return valued.select(
+        "*",
+        F.when(~width_exactly(10), F.lit("width"))
+        .when(~F.col("year").rlike(r"\A[0-9]{4}\z"), F.lit("year"))
+        .when(F.col("trade_usd").isNull(), F.lit("value"))
+        .when(F.col("country") == F.lit(""), F.lit("country"))
+        .when(F.col("flow") == F.lit(""), F.lit("flow"))
+        .alias("reason"),
+    )
 
 
 def classified_table(records: DataFrame) -> DataFrame:
@@ -97,14 +84,27 @@ def classified_table(records: DataFrame) -> DataFrame:
     the typed table and the quarantine from a single scan, and each line is
     in exactly one of them by construction.
     """
-    reason = failed_test()
-    clean = reason.isNull()
-    typed = [F.when(clean, c) if name not in ("feed_file", "byte_offset") else c
-             for name, c in zip(TYPED_COLUMN_NAMES, typed_columns())]
-    return records.select(
-        *[c.alias(name) for name, c in zip(TYPED_COLUMN_NAMES, typed)],
+    tested = tested_records(records)
+    clean = F.col("reason").isNull()
+    lower_category = F.lower("category")
+    typed = {
+        "country": F.col("country"),
+        "year": F.col("year").try_cast("int"),
+        "comm_code": F.col("comm_code"),
+        "commodity": F.col("commodity"),
+        "flow": F.upper("flow"),
+        "trade_usd": F.col("trade_usd"),
+        "weight_kg": _decimal(F.col("weight_text")),
+        "quantity_name": F.col("quantity_name"),
+        "quantity": _decimal(F.col("quantity_text")),
+        "category": F.when(lower_category != F.lit(""), lower_category),
+    }
+    return tested.select(
+        "feed_file",
+        "byte_offset",
+        *[F.when(clean, typed[name]).alias(name) for name in TYPED_COLUMN_NAMES[2:]],
         F.when(~clean, F.col("line")).alias("line"),
-        reason.alias("reason"),
+        "reason",
         F.when(clean, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
 
@@ -119,14 +119,12 @@ def quarantine_part(classified: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Every other non-header line with its first failing test."""
-    return classify_records(records).where(F.col("reason").isNotNull()).select(
-        "feed_file", "byte_offset", "line", "reason"
-    )
+    return quarantine_part(classified_table(records))
 
 
 def line_quality_summary(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
     """Per landed file: lines, headers, empty, clean and quarantined by first failing test."""
-    recs = split_records(lines).withColumn("reason", failed_test())
+    recs = tested_records(split_records(lines))
     header = F.col("line").startswith(header_prefix)
     empty = ~header & (F.col("line") == F.lit(""))
     data = ~header & ~empty

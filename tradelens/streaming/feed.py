@@ -138,12 +138,10 @@ def clean_ingest(stream: DataFrame, typed: str, quarantine: str, checkpoint: str
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = Q.classify_records(_records(batch)).persist()
+        classified = Q.classified_table(_records(batch)).persist()
         try:
-            classified.where(F.col("reason").isNull()).select(*Q.typed_columns()) \
-                .write.mode("overwrite").parquet(f"{typed}/batch_id={batch_id}")
-            classified.where(F.col("reason").isNotNull()).select("feed_file", "byte_offset", "line", "reason") \
-                .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            Q.typed_part(classified).write.mode("overwrite").parquet(f"{typed}/batch_id={batch_id}")
+            Q.quarantine_part(classified).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
             classified.unpersist()
 
