@@ -87,30 +87,38 @@ def report_groups(records: DataFrame, country: str = R.DEFAULT_COUNTRY, year: st
 def report_lines(groups: DataFrame, labels: tuple[str, str] = MAJOR_MINOR_LABELS) -> DataFrame:
     """File lines of all reports: report, position, text, each file in its own order."""
     r = F.col("report")
-    counted = F.concat(F.col("k1"), F.lit("\t"), F.col("n").cast("string"))
-    mean = F.concat(F.col("k1"), F.lit("\t"), double_text("avg_real"))
+    major, minor = labels
+
+    def row(s1, s2, head, count=None, real=None):
+        return F.struct(
+            s1.alias("s1"), s2.alias("s2"), head.alias("head"),
+            (count if count is not None else F.lit(None)).cast("bigint").alias("count"),
+            (real if real is not None else F.lit(None)).cast("double").alias("real"),
+        )
+
     ranged = F.concat(
         F.col("k1"), F.lit("\t"), F.col("k2"),
         F.lit("\tMin: "), F.col("min_whole").cast("string"),
         F.lit("\t  Max: "), F.col("max_whole").cast("string"),
     )
-    major, minor = labels
-    one = lambda sort1, sort2, text: F.array(F.struct(sort1.alias("s1"), sort2.alias("s2"), text.alias("text")))
     rows = (
         F.when(r == "country_year_value_extremes", F.array(
-            F.struct(F.lit(major).alias("s1"), F.lit("").alias("s2"),
-                     F.concat(F.lit(major + "\t"), double_text("max_real")).alias("text")),
-            F.struct(F.lit(minor).alias("s1"), F.lit("").alias("s2"),
-                     F.concat(F.lit(minor + "\t"), double_text("min_real")).alias("text")),
+            row(F.lit(major), F.lit(""), F.lit(major), real=F.col("max_real")),
+            row(F.lit(minor), F.lit(""), F.lit(minor), real=F.col("min_real")),
         ))
-        .when(r == "value_range_per_country_year", one(F.col("k1"), F.col("k2"), ranged))
+        .when(r == "value_range_per_country_year", F.array(row(F.col("k1"), F.col("k2"), ranged)))
         .when(r.isin("country_avg_value_per_year", "country_flow_avg_value_per_year"),
-              one(F.col("k1"), F.lit(""), mean))
-        .otherwise(one(F.col("k1"), F.lit(""), counted))
+              F.array(row(F.col("k1"), F.lit(""), F.col("k1"), real=F.col("avg_real"))))
+        .otherwise(F.array(row(F.col("k1"), F.lit(""), F.col("k1"), count=F.col("n"))))
     )
     lines = groups.select("report", F.inline(rows))
+    value = (
+        F.when(F.col("count").isNotNull(), F.col("count").cast("string"))
+        .when(F.col("real").isNotNull(), double_text("real"))
+    )
+    text = F.when(value.isNull(), F.col("head")).otherwise(F.concat(F.col("head"), F.lit("\t"), value))
     w = Window.partitionBy("report").orderBy("s1", "s2")
-    return lines.select("report", F.row_number().over(w).cast("bigint").alias("position"), "text")
+    return lines.select("report", F.row_number().over(w).cast("bigint").alias("position"), text.alias("text"))
 
 
 def write_report_folders(lines: DataFrame, base: str) -> None:
