@@ -21,6 +21,7 @@ CASES = {
     "incremental_value_range_merge": (jobs.incremental_value_range_merge, Q.INCREMENTAL_VALUE_RANGE_MERGE_SQL),
     "persist_split_records": (jobs.persist_split_records, Q.PERSIST_SPLIT_RECORDS_SQL),
     "trade_balance_per_country_year": (jobs.trade_balance_per_country_year, Q.TRADE_BALANCE_PER_COUNTRY_YEAR_SQL),
+    "revision_impact_per_country_year": (jobs.revision_impact_per_country_year, Q.REVISION_IMPACT_PER_COUNTRY_YEAR_SQL),
 }
 
 

@@ -374,3 +374,8 @@ def trade_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_balance_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.trade_balance_per_country_year(clean_records(spark, tables_dir))
+
+
+def revision_impact_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    corrections = V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions"))
+    return V.revision_impact_per_country_year(clean_records(spark, tables_dir), corrections)

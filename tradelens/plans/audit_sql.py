@@ -174,3 +174,26 @@ TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLASSIFIED_SQL + """SELECT upper(country) A
   count(*) FILTER (WHERE flow = 'IMPORT') AS n_import
 FROM clean WHERE flow IN ('EXPORT', 'IMPORT')
 GROUP BY ALL"""
+
+REVISION_IMPACT_PER_COUNTRY_YEAR_SQL = CLASSIFIED_SQL + """, msgs AS (SELECT DISTINCT * FROM trade_revisions), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country, year, comm_code, flow
+                               ORDER BY revised_at DESC, revision_id DESC) AS rn
+  FROM msgs
+), latest AS (SELECT * FROM ranked WHERE rn = 1), merged AS (
+  SELECT c.country, c.year, c.trade_usd FROM clean c
+  WHERE NOT EXISTS (
+    SELECT 1 FROM latest l WHERE lower(l.country) = lower(c.country) AND l.year = c.year
+      AND l.comm_code = c.comm_code AND upper(l.flow) = c.flow)
+  UNION ALL
+  SELECT country, year, trade_usd FROM latest WHERE trade_usd IS NOT NULL
+), b AS (
+  SELECT upper(country) AS country, year, CAST(sum(trade_usd) AS DECIMAL(38,0)) AS v, count(*) AS n FROM clean GROUP BY ALL
+), a AS (
+  SELECT upper(country) AS country, year, CAST(sum(trade_usd) AS DECIMAL(38,0)) AS v, count(*) AS n FROM merged GROUP BY ALL
+)
+SELECT coalesce(b.country, a.country) AS country, coalesce(b.year, a.year) AS year,
+  coalesce(b.v, 0) AS value_before, coalesce(a.v, 0) AS value_after,
+  CAST(coalesce(a.v, 0) - coalesce(b.v, 0) AS DECIMAL(38,0)) AS change,
+  coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after
+FROM b FULL OUTER JOIN a ON b.country = a.country AND b.year = a.year
+WHERE coalesce(a.v, 0) - coalesce(b.v, 0) <> 0 OR coalesce(b.n, 0) <> coalesce(a.n, 0)"""

@@ -106,3 +106,29 @@ def merge_value_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
 def range_of(values: DataFrame) -> DataFrame:
     """Per-country-year integer range of (country, year, trade_value) rows."""
     return min_max_by(values, ["country", "year"], ignore_nan=False)
+
+
+def revision_impact_per_country_year(base: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per upper-cased country and year: total value before and after the corrections.
+
+    Both sides are aggregated to one row per country-year before they are
+    joined, so the join is small whatever the size of the trade table.
+    """
+    merged = apply_trade_revisions(base, corrections)
+
+    def totals(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy(F.upper("country").alias("country"), F.col("year").cast("int").alias("year")).agg(
+            F.sum(F.col("trade_usd").cast("decimal(38,0)")).alias(f"{prefix}_value"),
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+        )
+
+    j = totals(base, "before").join(totals(merged, "after"), ["country", "year"], "full_outer")
+    zero_value = F.lit(0).cast("decimal(38,0)")
+    before = F.coalesce("before_value", zero_value)
+    after = F.coalesce("after_value", zero_value)
+    return j.select(
+        "country", "year",
+        before.alias("value_before"), after.alias("value_after"), (after - before).alias("change"),
+        F.coalesce("before_rows", F.lit(0).cast("bigint")).alias("rows_before"),
+        F.coalesce("after_rows", F.lit(0).cast("bigint")).alias("rows_after"),
+    ).where((F.col("change") != 0) | (F.col("rows_before") != F.col("rows_after")))

@@ -55,15 +55,35 @@ def _overwrite_result(path: str):
     return write
 
 
-def _start_complete(agg: DataFrame, result: str, checkpoint: str, name: str) -> StreamingQuery:
-    return (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_result(result))
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
+# Partitions of the state store of the keyed streaming reports. Their
+# groups number a few thousand at most and the input is combined map-side
+# before the shuffle, so a few dozen partitions suffice at any input size.
+STATE_PARTITIONS = 32
+
+
+def _start_complete(agg: DataFrame, result: str, checkpoint: str, name: str,
+                    state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start a keyed aggregation that rewrites its small result after each micro-batch.
+
+    The number of state partitions is fixed when a query first starts (it is
+    kept in the checkpoint), so it is set on the session only while the query
+    is being started, which is when the query takes its own copy of the
+    session settings.
+    """
+    spark = agg.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return (
+            agg.writeStream.outputMode("complete")
+            .foreachBatch(_overwrite_result(result))
+            .option("checkpointLocation", checkpoint)
+            .queryName(name)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _records(stream: DataFrame) -> DataFrame:
