@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.plans.revisions import MERGED_COLUMNS, apply_trade_revisions
+from tradelens.sources.sinks import checkpoint_dir
 
 
 def merge_corrections_into_store(spark: SparkSession, store: str, corrections: DataFrame, staging: str) -> None:
@@ -20,6 +21,10 @@ def merge_corrections_into_store(spark: SparkSession, store: str, corrections: D
 
     Idempotent: merging the same corrections again leaves the store as it was.
     """
+    # The corrections feed three steps (touched years, matching keys, inserted
+    # rows); they are materialised once in the shared checkpoint folder.
+    checkpoint_dir(spark)
+    corrections = corrections.checkpoint(eager=True)
     touched_years = corrections.select(F.col("year").cast("int").alias("year")).distinct()
     current = spark.read.parquet(store)
     touched = current.join(touched_years, "year", "left_semi")
