@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tradelens.zip -m tradelens JOB TABLES_DIR [OUTPUT]
+    spark-submit --py-files tradelens.zip tradelens/__main__.py JOB TABLES_DIR [OUTPUT]
+    python -m tradelens JOB TABLES_DIR [OUTPUT]
 
 JOB is a function name in ``tradelens.jobs`` (for example
 ``value_range_per_country_year``). Without OUTPUT the first rows are shown;
