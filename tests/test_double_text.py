@@ -4,9 +4,6 @@ round-trip digits (Python's repr) laid out as the JVM prints doubles."""
 import math
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from tradelens import jobs
 from tradelens.functions.render import double_text
 

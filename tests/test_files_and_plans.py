@@ -100,8 +100,6 @@ def test_one_scan_reads_the_feed_once(spark, sf001):
 
 
 def test_one_scan_lines_equal_each_report_alone(spark, sf001):
-    from pyspark.sql import functions as F
-
     from tradelens.jobs import feed_records
     from tradelens.operators.ordering import sort_by_key
 

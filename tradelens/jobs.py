@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import integer_value, real_value
 from tradelens.functions.text import normalize, strip
 from tradelens.operators import aggregates as A
 from tradelens.operators import ordering as O
@@ -301,14 +300,14 @@ def apply_trade_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrite); the merge is staged first because a table cannot be read and
     overwritten by the same job.
     """
-    from tradelens.plans.store import merge_corrections_into_store
+    from tradelens.plans.store import merge_corrections_into_store, write_store
 
     base = new_run_dir(spark, "typed_store")
     store = f"{base}/typed"
     typed = Q.clean_trade_records(feed_records(spark, tables_dir)).withColumn(
         "revision_id", F.lit(None).cast("bigint")
     )
-    typed.write.mode("errorifexists").partitionBy("year").parquet(store)
+    write_store(typed, store)
     corrections = V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions"))
     merge_corrections_into_store(spark, store, corrections, f"{base}/staging-1")
     return spark.read.parquet(store).select(*V.MERGED_COLUMNS)

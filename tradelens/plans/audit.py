@@ -21,7 +21,6 @@ from tradelens.operators.records import (
     HEADER_PREFIX,
     range_report_candidate,
     split_records,
-    valid_year,
     width_at_least,
     width_exactly,
 )

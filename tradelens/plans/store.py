@@ -16,6 +16,26 @@ from tradelens.plans.revisions import MERGED_COLUMNS, apply_trade_revisions
 from tradelens.sources.sinks import checkpoint_dir
 
 
+# Files per year partition: rows of one year are spread over this many write
+# tasks by a hash of the line id, so a year holding a third of all rows is
+# still written in parallel while the file count stays bounded.
+FILES_PER_YEAR = 16
+
+
+def by_year_for_writing(df: DataFrame, files_per_year: int = FILES_PER_YEAR) -> DataFrame:
+    """Cluster rows by year and a small salt before a year-partitioned write.
+
+    Without it every scan task would write one file for each year it saw.
+    """
+    salt = F.pmod(F.xxhash64("feed_file", "byte_offset", "comm_code"), F.lit(files_per_year))
+    return df.repartition(F.col("year"), salt)
+
+
+def write_store(df: DataFrame, store: str) -> None:
+    """Write a new year-partitioned store; fails if ``store`` exists."""
+    by_year_for_writing(df).write.mode("errorifexists").partitionBy("year").parquet(store)
+
+
 def merge_corrections_into_store(spark: SparkSession, store: str, corrections: DataFrame, staging: str) -> None:
     """Upsert corrections into the year-partitioned store at ``store``.
 
@@ -29,7 +49,7 @@ def merge_corrections_into_store(spark: SparkSession, store: str, corrections: D
     current = spark.read.parquet(store)
     touched = current.join(touched_years, "year", "left_semi")
     merged = apply_trade_revisions(touched, corrections)
-    merged.select(*MERGED_COLUMNS).write.mode("errorifexists").partitionBy("year").parquet(staging)
+    by_year_for_writing(merged.select(*MERGED_COLUMNS)).write.mode("errorifexists").partitionBy("year").parquet(staging)
     staged = spark.read.parquet(staging).select(*MERGED_COLUMNS)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
