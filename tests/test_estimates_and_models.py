@@ -137,3 +137,33 @@ def test_each_non_header_line_is_clean_or_quarantined_once(spark, odd_dir):
     keys = typed.select("feed_file", "byte_offset").unionByName(quarantined.select("feed_file", "byte_offset"))
     assert keys.distinct().count() == recs.select("feed_file", "byte_offset").distinct().count()
     assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= set(Q.QUARANTINE_REASONS)
+
+
+def test_store_merge_empties_a_year_whose_records_are_all_withdrawn(spark, scratch_dir):
+    import datetime
+    import os
+    import uuid
+
+    from tradelens.plans.store import merge_corrections_into_store, write_store
+
+    # Made-up typed rows and corrections for the test: 1999 has one record, withdrawn.
+    base = spark.createDataFrame(
+        [("f", 1, "Chile", 1999, "010101", "EXPORT", 10, None),
+         ("f", 2, "Chile", 2000, "010101", "EXPORT", 20, None),
+         ("f", 3, "Peru", 2000, "020202", "IMPORT", 30, None)],
+        "feed_file string, byte_offset bigint, country string, year int, comm_code string, flow string, "
+        "trade_usd bigint, revision_id bigint",
+    )
+    when = datetime.datetime(2018, 1, 1)
+    revisions = spark.createDataFrame(
+        [(7, "Chile", 1999, "010101", "Export", None, when), (8, "Peru", 2000, "020202", "Import", 33, when)],
+        "revision_id bigint, country string, year int, comm_code string, flow string, trade_usd bigint, "
+        "revised_at timestamp",
+    )
+    corrections = V.latest_revision_per_record(revisions)
+    root = os.path.join(scratch_dir, f"store-{uuid.uuid4().hex}")
+    write_store(base, f"{root}/typed")
+    for i in range(2):
+        merge_corrections_into_store(spark, f"{root}/typed", corrections, f"{root}/staging-{i}")
+        got = sorted((r.country, r.year, r.trade_usd, r.revision_id) for r in spark.read.parquet(f"{root}/typed").collect())
+        assert got == [("Chile", 2000, 20, None), ("Peru", 2000, 33, 8)]

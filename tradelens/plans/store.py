@@ -51,9 +51,26 @@ def merge_corrections_into_store(spark: SparkSession, store: str, corrections: D
     merged = apply_trade_revisions(touched, corrections)
     by_year_for_writing(merged.select(*MERGED_COLUMNS)).write.mode("errorifexists").partitionBy("year").parquet(staging)
     staged = spark.read.parquet(staging).select(*MERGED_COLUMNS)
+    # Touched years left without any row (every record withdrawn) get no
+    # staged file, so dynamic overwrite would keep their old rows; each is
+    # overwritten with an empty file instead. Years number a few dozen.
+    emptied = [
+        r["year"] for r in touched_years.join(staged.select("year").distinct(), "year", "left_anti").collect()
+    ]
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         staged.write.mode("overwrite").partitionBy("year").parquet(store)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if emptied:
+        present = current_years(spark, store)
+        no_rows = staged.where(F.lit(False)).drop("year")
+        for year in emptied:
+            if year in present:
+                no_rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/year={year}")
+
+
+def current_years(spark: SparkSession, store: str) -> set[int]:
+    """Year partitions present in the store (one row per year is read back)."""
+    return {r["year"] for r in spark.read.parquet(store).select("year").distinct().collect()}
