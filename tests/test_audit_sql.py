@@ -22,6 +22,7 @@ CASES = {
     "persist_split_records": (jobs.persist_split_records, Q.PERSIST_SPLIT_RECORDS_SQL),
     "trade_balance_per_country_year": (jobs.trade_balance_per_country_year, Q.TRADE_BALANCE_PER_COUNTRY_YEAR_SQL),
     "revision_impact_per_country_year": (jobs.revision_impact_per_country_year, Q.REVISION_IMPACT_PER_COUNTRY_YEAR_SQL),
+    "late_year_share_per_landing_month": (jobs.late_year_share_per_landing_month, Q.LATE_YEAR_SHARE_PER_LANDING_MONTH_SQL),
 }
 
 

@@ -378,3 +378,7 @@ def trade_balance_per_country_year(spark: SparkSession, tables_dir: str) -> Data
 def revision_impact_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     corrections = V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions"))
     return V.revision_impact_per_country_year(clean_records(spark, tables_dir), corrections)
+
+
+def late_year_share_per_landing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_year_share_per_landing_month(feed_lines(spark, tables_dir))

@@ -315,3 +315,22 @@ def trade_balance_per_country_year(clean: DataFrame) -> DataFrame:
         "country", "year", "export_value", "import_value",
         (F.col("export_value") - F.col("import_value")).alias("balance"), "n_export", "n_import",
     )
+
+
+def late_year_share_per_landing_month(lines: DataFrame, years_behind: int = 5) -> DataFrame:
+    """Per UTC landing month: year-report lines and how many report a year more than
+    ``years_behind`` years before the landing year, to spot late files early.
+
+    Lines count by the year report's rules (width >= 2, stripped four-digit
+    year). One grouped pass with map-side combining.
+    """
+    recs = split_records(lines.where(~F.col("line").startswith(HEADER_PREFIX)))
+    kept = recs.where(R.accepts_year_count())
+    utc = F.to_utc_timestamp(F.col("landed_at"), F.current_timezone())
+    behind = F.year(utc) - strip("year").cast("int")
+    agg = kept.groupBy(F.trunc(F.to_date(utc), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.when(behind > F.lit(years_behind), 1).otherwise(0)).cast("bigint").alias("n_late_year_lines"),
+    )
+    return agg.select("month", "n_lines", "n_late_year_lines",
+                      (F.col("n_late_year_lines") / F.col("n_lines")).alias("late_share"))

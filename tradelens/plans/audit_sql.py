@@ -197,3 +197,12 @@ SELECT coalesce(b.country, a.country) AS country, coalesce(b.year, a.year) AS ye
   coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after
 FROM b FULL OUTER JOIN a ON b.country = a.country AND b.year = a.year
 WHERE coalesce(a.v, 0) - coalesce(b.v, 0) <> 0 OR coalesce(b.n, 0) <> coalesce(a.n, 0)"""
+
+LATE_YEAR_SHARE_PER_LANDING_MONTH_SQL = FEED_RECORDS_SQL + """, kept AS (
+  SELECT CAST(date_trunc('month', landed_at AT TIME ZONE 'UTC') AS DATE) AS month,
+    year(landed_at AT TIME ZONE 'UTC') - CAST(year_s AS INTEGER) AS behind
+  FROM vals WHERE n_fields >= 2 AND year_ok
+)
+SELECT month, count(*) AS n_lines, count(*) FILTER (WHERE behind > 5) AS n_late_year_lines,
+  count(*) FILTER (WHERE behind > 5) / count(*) AS late_share
+FROM kept GROUP BY month"""
