@@ -62,6 +62,8 @@ def test_one_scan_writes_eight_single_file_folders(spark):
 
 
 def test_reader_takes_plain_and_gzip_files_in_subfolders(spark, scratch_dir):
+    # Made-up landed files for the test: a header, an empty line, a carriage
+    # return inside a line, tabs and quotes, and a gzip file with a repeat.
     root = os.path.join(scratch_dir, "landing-reader")
     os.makedirs(os.path.join(root, "a", "b"))
     plain = ["country_or_area;year", "", "Brazil;2016\r", "x\ty;\"q\""]
