@@ -33,8 +33,12 @@ from tradelens.plans import reports as R
 FEED_SCHEMA = "feed_file string, byte_offset bigint, line string, landed_at timestamp"
 
 
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of feed rows from a landing folder, oldest files first."""
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream of feed rows from a landing folder, oldest files first.
+
+    ``max_files_per_trigger`` bounds a micro-batch (landing files are about
+    40,000 lines each), which bounds the memory of one batch's work.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
