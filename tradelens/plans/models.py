@@ -58,7 +58,9 @@ def country_trade_profile_clusters(clean: DataFrame, k: int = 6, seed: int = 7,
     Returns one row per country: its cluster, distance to the cluster
     centre, total value and largest category.
     """
-    profiles = category_shares(clean).cache()
+    # One row per country (a few hundred): a handful of partitions keeps the
+    # k-means iterations from paying for hundreds of empty tasks.
+    profiles = category_shares(clean).coalesce(4).cache()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(profiles)
     centers = model.clusterCenters()
     out = model.transform(profiles)
