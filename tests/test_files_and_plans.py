@@ -86,13 +86,26 @@ def test_report_plan_has_one_exchange_and_no_python(spark, sf001, name):
 
     spark.catalog.clearCache()
     df = R.run_report(feed_records(spark, sf001), name)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("Exchange") <= 1 or "AdaptiveSparkPlan" in plan
-    assert "Python" not in plan and "BatchEvalPython" not in plan
+    planned = df._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning") == 1, planned
+    assert "partial_" in planned, planned
+    assert "Python" not in planned
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("split(") == 1, optimized
 
 
+def test_report_over_landed_text_has_one_exchange(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing-plan")
+    os.makedirs(root, exist_ok=True)
+    with open(os.path.join(root, "f.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(EDGE_LINES) + "\n")
+    recs = split_records(drop_header_lines(read_feed_lines(spark, root)))
+    df = R.transactions_per_flow(recs)
+    planned = df._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning") == 1 and "FileScan text" in planned, planned
+    assert sorted(map(tuple, df.collect())) == [("EXPORT", 7), ("IMPORT", 6), ("RE-EXPORT", 1), ("RE-IMPORT", 1), ('Y"', 1)]
+
+
 def test_one_scan_reads_the_feed_once(spark, sf001):
     from tradelens.jobs import feed_records
 
