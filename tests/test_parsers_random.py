@@ -107,3 +107,29 @@ def test_integer_parser_matches_brute_force(spark, texts):
     got = {r.i: r.x for r in df.select("i", integer_value("v").alias("x")).collect()}
     for i, v in enumerate(values):
         assert got[i] == java_long(v), repr(v)
+
+
+def java_split(line: str) -> list[str]:
+    # The JVM's String.split with limit 0: a line with no separator is one
+    # field; otherwise trailing empty fields are dropped.
+    if ";" not in line:
+        return [line]
+    parts = line.split(";")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text(alphabet=';a b"\t', max_size=14), min_size=150, max_size=300))
+def test_split_matches_brute_force(spark, lines):
+    from tradelens.operators.records import FIELD_NAMES, split_records
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "byte_offset int, line string")
+    got = {r.byte_offset: r for r in split_records(df).collect()}
+    for i, line in enumerate(lines):
+        fields = java_split(line)
+        r = got[i]
+        assert r.n_fields == len(fields), repr(line)
+        for k, name in enumerate(FIELD_NAMES):
+            assert r[name] == (fields[k] if k < len(fields) else None), (repr(line), name)
