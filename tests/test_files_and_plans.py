@@ -128,3 +128,26 @@ def test_one_scan_lines_equal_each_report_alone(spark, sf001):
         alone = sort_by_key(R.run_report(recs, name).withColumn("text", layout.text), list(layout.keys))
         want = sorted((r.position, r.text) for r in alone.select("position", "text").collect())
         assert sorted(by_report.get(name, [])) == want, name
+
+
+def test_reports_from_landed_text_files(spark, scratch_dir):
+    from tradelens.jobs import reports_from_landing
+
+    # Made-up landed files for the test: the edge lines split over a plain
+    # file and a gzip file in a subfolder.
+    root = os.path.join(scratch_dir, "landing-e2e")
+    os.makedirs(os.path.join(root, "p1"))
+    with open(os.path.join(root, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(EDGE_LINES[:11]) + "\n")
+    with gzip.open(os.path.join(root, "p1", "b.csv.gz"), "wb") as fh:
+        fh.write(("\n".join([EDGE_LINES[0]] + EDGE_LINES[11:]) + "\n").encode("utf-8"))
+    out = os.path.join(scratch_dir, "landing-e2e-out")
+    lines = reports_from_landing(spark, root, out)
+    got = {(r.report, r.position): r.text for r in lines.collect()}
+    assert got[("country_transaction_count", 1)] == "Brazil\t12"
+    assert got[("transactions_per_year", 3)] == "2016\t13"
+    assert got[("country_avg_value_per_year", 2)] == "2016\t106.25"
+    with open(_data_files(os.path.join(out, "report=value_range_per_country_year"))[0], encoding="utf-8") as fh:
+        assert fh.read().splitlines()[-1] == "CÔTE D'IVOIRE\t1995\tMin: 5000000000\t  Max: 5000000000"
+    with pytest.raises(AnalysisException):
+        reports_from_landing(spark, root, out)

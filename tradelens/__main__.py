@@ -6,10 +6,13 @@
 JOB is a function name in ``tradelens.jobs`` (for example
 ``value_range_per_country_year``). Without OUTPUT the first rows are shown;
 with it the result is written there as Parquet, refusing an existing path.
+``reports_from_landing LANDING_DIR OUTPUT`` writes the eight report folders
+from a landing folder of text files.
 """
 
 from __future__ import annotations
 
+import inspect
 import sys
 
 
@@ -27,6 +30,15 @@ def main(argv: list[str]) -> int:
         print(f"unknown job {name!r}")
         return 2
     spark = SparkSession.builder.appName(f"tradelens-{name}").getOrCreate()
+    takes_output = len(inspect.signature(job).parameters) >= 3 and list(
+        inspect.signature(job).parameters.values()
+    )[2].default is inspect.Parameter.empty
+    if takes_output:
+        if len(argv) < 3:
+            print(f"{name} needs an output folder")
+            return 2
+        job(spark, tables_dir, argv[2]).show(50, truncate=False)
+        return 0
     result = job(spark, tables_dir)
     if len(argv) > 2:
         result.write.mode("errorifexists").parquet(argv[2])

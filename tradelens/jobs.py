@@ -165,8 +165,9 @@ def value_range_per_country_year(spark: SparkSession, tables_dir: str) -> DataFr
 def all_reports_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight report files from one scan; returns (report, position, text)."""
     groups = one_scan.report_groups(feed_records(spark, tables_dir))
+    out = new_run_dir(spark, "all_reports")
     lines = one_scan.report_lines(groups).checkpoint()
-    one_scan.write_report_folders(lines, new_run_dir(spark, "all_reports"))
+    one_scan.write_report_folders(lines, out)
     return lines
 
 
@@ -382,3 +383,19 @@ def revision_impact_per_country_year(spark: SparkSession, tables_dir: str) -> Da
 
 def late_year_share_per_landing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.late_year_share_per_landing_month(feed_lines(spark, tables_dir))
+
+
+def reports_from_landing(spark: SparkSession, landing_root: str, output_base: str) -> DataFrame:
+    """From a landing folder of text files (plain or gzip) to the eight report files.
+
+    Every line is read once, headers are dropped before parsing, and each
+    report's sorted text file goes to ``output_base/report=<name>``; an
+    existing ``output_base`` is refused. Returns (report, position, text).
+    """
+    from tradelens.sources.feed import read_feed_lines
+
+    records = P.split_records(P.drop_header_lines(read_feed_lines(spark, landing_root)))
+    sinks.checkpoint_dir(spark)
+    lines = one_scan.report_lines(one_scan.report_groups(records)).checkpoint()
+    one_scan.write_report_folders(lines, output_base)
+    return lines
