@@ -151,3 +151,16 @@ def test_reports_from_landed_text_files(spark, scratch_dir):
         assert fh.read().splitlines()[-1] == "CÔTE D'IVOIRE\t1995\tMin: 5000000000\t  Max: 5000000000"
     with pytest.raises(AnalysisException):
         reports_from_landing(spark, root, out)
+
+
+def test_multi_file_report_text_is_in_key_order_by_part(spark):
+    recs = split_records(drop_header_lines(lines_df(spark, EDGE_LINES)))
+    ranges = render_min_max(R.value_range_per_country_year(recs)).repartition(3)
+    path = new_run_dir(spark, "test-range-multi").replace("file:", "")
+    write_report_text(ranges, path, ["country", "year"], single_file=False)
+    text = ""
+    for f in sorted(_data_files(path)):
+        with open(f, encoding="utf-8") as fh:
+            text += fh.read()
+    want = sorted(r.text for r in ranges.collect())
+    assert text.splitlines() == sorted(want, key=lambda t: t.split("\t")[0].encode() + b"\0" + t.split("\t")[1].encode())
