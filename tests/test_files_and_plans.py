@@ -71,8 +71,11 @@ def test_reader_takes_plain_and_gzip_files_in_subfolders(spark, scratch_dir):
         fh.write("\n".join(plain).encode("utf-8") + b"\n")
     with gzip.open(os.path.join(root, "a", "b", "two.csv.gz"), "wb") as fh:
         fh.write("Réunion;2001\nRéunion;2001\n".encode("utf-8"))
+    with open(os.path.join(root, "a", "x+y z%.csv"), "wb") as fh:
+        fh.write(b"odd name\n")
     got = sorted(tuple(r) for r in read_feed_lines(spark, root).collect())
-    want = sorted([("a/one.csv", line) for line in plain] + [("a/b/two.csv.gz", "Réunion;2001")] * 2)
+    want = sorted([("a/one.csv", line) for line in plain] + [("a/b/two.csv.gz", "Réunion;2001")] * 2
+                  + [("a/x+y z%.csv", "odd name")])
     assert got == want
 
 

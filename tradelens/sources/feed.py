@@ -22,16 +22,18 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _root_path(root: str) -> str:
+    """The path part of a landing root: a URI's path, or a local path made absolute."""
     parsed = urlparse(root)
-    if parsed.scheme and parsed.scheme != "file":
-        path = parsed.path
-    elif parsed.scheme == "file":
-        path = parsed.path
-    else:
-        path = os.path.abspath(root)
+    path = parsed.path if parsed.scheme else os.path.abspath(root)
     return path.rstrip("/")
 
 
+def _decoded_path(uri):
+    # File paths come as URIs (a space is %20); a literal '+' must survive the
+    # decoding, which would otherwise read it as a space.
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines under a landing folder: ``feed_file`` (relative path) and ``line``.
 
@@ -44,7 +46,7 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(root)
-        .select(F.col("value").alias("line"), F.url_decode(F.col("_metadata.file_path")).alias("path"))
+        .select(F.col("value").alias("line"), _decoded_path(F.col("_metadata.file_path")).alias("path"))
     )
     first = F.locate(root_path, F.col("path")) + F.lit(len(root_path))
     return raw.select(F.substr(F.col("path"), first).alias("feed_file"), F.col("line"))
