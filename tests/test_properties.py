@@ -77,3 +77,14 @@ def test_clean_totals_agree_and_means_lie_within_ranges(spark):
     ext = {r.label: r.trade_value for r in R.country_year_value_extremes(recs, year="2001").collect()}
     rng = R.value_range_per_country_year(recs).where(F.col("year") == "2001").first()
     assert ext == {"Maior valor": float(rng.max_value), "Menor valor": float(rng.min_value)}
+
+
+def test_reports_from_stored_records_equal_reports_from_lines(spark, odd_dir):
+    from tradelens import jobs
+
+    stored = jobs.persist_split_records(spark, odd_dir)
+    path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    lines = load_table(spark, odd_dir, "trade_feed")
+    for name in COUNTS + SAME:
+        from_table = Counter(_norm(r) for r in jobs.report_from_stored(spark, path, name).collect())
+        assert from_table == _result(lines, name), name
