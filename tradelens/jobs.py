@@ -5,6 +5,8 @@ Every job takes ``(spark, tables_dir)``, reads the tables it needs from
 ``trade_revisions`` as Parquet) and returns its result as a DataFrame.
 Jobs that also write files (report text, typed tables, quarantine) write
 them under a new folder inside the session's shared checkpoint folder.
+``reports_from_landing`` instead reads a landing folder of text files and
+writes the eight report folders where it is told.
 """
 
 from __future__ import annotations
