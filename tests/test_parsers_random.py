@@ -133,3 +133,24 @@ def test_split_matches_brute_force(spark, lines):
         assert r.n_fields == len(fields), repr(line)
         for k, name in enumerate(FIELD_NAMES):
             assert r[name] == (fields[k] if k < len(fields) else None), (repr(line), name)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text(alphabet="aZß \t\x00\x01\x1f éİ;", max_size=8), min_size=100, max_size=200))
+def test_normalized_keys_are_trimmed_and_stable(spark, texts):
+    from pyspark.sql import functions as F
+
+    from tradelens.functions.text import normalize
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    for case in ("upper", "lower", "none"):
+        out = df.select("i", "v", normalize("v", case).alias("k")).select(
+            "i", "v", "k", normalize("k", case).alias("kk")
+        )
+        for r in out.collect():
+            assert r.k == r.kk, (case, repr(r.v))
+            assert not r.k or (ord(r.k[0]) > 32 and ord(r.k[-1]) > 32), (case, repr(r.v))
+            stripped = r.v.strip("".join(chr(c) for c in range(33)))
+            if case == "none":
+                assert r.k == stripped
+    assert df.select(normalize(F.lit("\tstraße "), "upper").alias("k")).first().k == "STRASSE"
