@@ -164,3 +164,32 @@ def test_full_unicode_case_mapping(spark):
     # A non-breaking space is not a blank.
     nb = spark.createDataFrame([(" x",)], "v string")
     assert nb.select(normalize("v", "none").alias("k")).first().k == " x"
+
+
+def test_every_manifest_status(spark):
+    import datetime
+
+    from tradelens.plans.audit import feed_manifest_check
+
+    when = datetime.datetime(2018, 1, 1)
+    # Made-up landed lines and manifest rows for the test.
+    lines = spark.createDataFrame(
+        [("ok.csv", 0, "ab", when), ("ok.csv", 3, "é", when),
+         ("short.csv", 0, "x", when), ("bytes.csv", 0, "xyz", when),
+         ("undeclared.csv", 0, "q", when), ("stray.csv", 0, "s", when)],
+        "feed_file string, byte_offset bigint, line string, landed_at timestamp",
+    )
+    manifest = spark.createDataFrame(
+        [("ok.csv", 2, 6), ("short.csv", 2, None), ("bytes.csv", 1, 3), ("undeclared.csv", 1, None),
+         ("gone.csv", 5, 50)],
+        "feed_file string, declared_lines bigint, declared_bytes bigint",
+    )
+    got = {r.feed_file: (r.arrived_lines, r.arrived_bytes, r.status) for r in feed_manifest_check(lines, manifest).collect()}
+    assert got == {
+        "ok.csv": (2, 6, "ok"),
+        "short.csv": (1, 2, "line_mismatch"),
+        "bytes.csv": (1, 4, "byte_mismatch"),
+        "undeclared.csv": (1, 2, "undeclared"),
+        "stray.csv": (1, 2, "unannounced"),
+        "gone.csv": (0, 0, "missing"),
+    }
