@@ -88,3 +88,14 @@ def test_reports_from_stored_records_equal_reports_from_lines(spark, odd_dir):
     for name in COUNTS + SAME:
         from_table = Counter(_norm(r) for r in jobs.report_from_stored(spark, path, name).collect())
         assert from_table == _result(lines, name), name
+
+
+def test_line_quality_parts_add_up(spark, odd_dir):
+    from tradelens.plans.audit import line_quality_summary
+
+    feed = load_table(spark, odd_dir, "trade_feed")
+    rows = line_quality_summary(feed).collect()
+    assert sum(r.n_lines for r in rows) == feed.count()
+    for r in rows:
+        assert r.n_lines == (r.n_header + r.n_empty + r.n_clean + r.n_bad_width + r.n_bad_year
+                             + r.n_bad_value + r.n_bad_other), r.feed_file
