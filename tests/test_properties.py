@@ -99,3 +99,18 @@ def test_line_quality_parts_add_up(spark, odd_dir):
     for r in rows:
         assert r.n_lines == (r.n_header + r.n_empty + r.n_clean + r.n_bad_width + r.n_bad_year
                              + r.n_bad_value + r.n_bad_other), r.feed_file
+
+
+def test_acceptance_flags_total_each_report(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tradelens.operators.records import rejected_value_rows
+
+    feed = load_table(spark, odd_dir, "trade_feed")
+    flags = R.acceptance_flags(feed)
+    sums = flags.agg(*[F.sum(F.col(c).cast("int")).alias(c) for c in ("q1", "q2", "q3", "q4", "rejected")]).first()
+    recs = split_records(drop_header_lines(feed))
+    for flag, name in zip(("q1", "q2", "q3", "q4"), COUNTS):
+        assert sums[flag] == sum(r.n_transactions for r in R.run_report(recs, name).collect()), name
+    assert sums["rejected"] == rejected_value_rows(recs).count()
+    assert flags.count() == feed.count()
