@@ -211,7 +211,12 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEF
     return arrow_map(docs.select("doc_id", "text"), run, schema)
 
 
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
+    """Tokenize every document and place its pieces in as few sequences as possible."""
+    return pack(stored(token_pieces(docs, capacity, tokenizer), "pieces"), capacity)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of all ``documents`` into sequences of at most 4096."""
-    return pack(stored(token_pieces(table(spark, tables_dir, "documents")), "pieces"))
+    return pack_documents(table(spark, tables_dir, "documents"))
 

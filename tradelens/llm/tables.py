@@ -102,3 +102,9 @@ def with_running_total(df: DataFrame, keys: list[str], weight: str | None, out:
 def utf8_bytes(text: Column) -> Column:
     """UTF-8 length of a text, 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose (doc_id, MD5 of text) are in ``rejected`` as (doc_id, text_key)."""
+    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & F.md5(docs["text"]).eqNullSafe(gone["_key"]), "left_anti")
