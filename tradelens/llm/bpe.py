@@ -10,7 +10,8 @@ with the text. Decoding is a state machine that takes ids one after another
 and holds back at most the bytes of one unfinished character.
 
 Nothing crosses white space, so whole words are encoded once and remembered in
-a table of bounded size.
+tables of bounded size. New words of several texts are merged together, as rows
+of arrays.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import codecs
 import hashlib
 import json
 import os
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 300_000
 #: White space of the Unicode standard; Python's own str.split also splits at these four.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Words of several texts that are looked up together, and bytes of a piece that is merged together with others.
+WORDS_AT_ONCE = 200_000
+SHORT = 32
 #: The rank of a pair that no merge joins.
 NEVER = 1 << 60
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -71,6 +76,10 @@ class Encoder:
         ids = self.vocab
         self.merged = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
         self.made = [ids[a + b] for a, b in merges]
+        self.made_ids = np.array(self.made, np.int64)
+        pairs = np.array([a << 32 | b for a, b in self.merged], np.int64)
+        self.pair_ranks = np.argsort(pairs)
+        self.pairs = pairs[self.pair_ranks]
         letters = byte_letters()
         self.first = [ids[c] for c in letters]
         self.last = [ids[c + self.suffix] for c in letters]
@@ -78,7 +87,7 @@ class Encoder:
         self.lookahead = sufficient_lookahead(merges, self.suffix)
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
 
     def merge(self, tokens: list[int]) -> list[int]:
         """Apply the merges to ``tokens``, lowest rank first, leftmost first among equals."""
@@ -109,43 +118,93 @@ class Encoder:
         tail[-1] = self.last[data[-1]]
         return out + self.merge(tail)
 
-    def word(self, word: str) -> bytes:
-        """The ids of a run of text without white space, as little-endian 32-bit numbers."""
-        ids: list[int] = []
-        for part in self.special_split.split(word) if self.special_split and "<" in word else (word,):
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                part = part.lower() if part.isascii() else self.normalize(part)
-                for piece in (part,) if part.isalpha() else self.pieces.findall(part):
-                    known = self.parts.get(piece)
-                    if known is None:
-                        known = self.piece(piece.encode())
-                        if len(piece) <= 64:
-                            if len(self.parts) >= REMEMBERED_WORDS:
-                                self.parts.clear()
-                            self.parts[piece] = known
-                    ids += known
-        return pack(f"<{len(ids)}I", *ids)
+    def merge_many(self, pieces: list[bytes]) -> list[bytes]:
+        """``merge`` for many whole pieces of one length at once; their ids as 32-bit numbers.
+
+        Every row that is not finished merges one pair per step, so the rows
+        that go on always have equally many tokens.
+        """
+        letters = np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
+        tokens = np.array(self.first, np.int64)[letters]
+        tokens[:, -1] = np.array(self.last, np.int64)[letters[:, -1]]
+        ranks, row = self.ranks_of(tokens[:, :-1], tokens[:, 1:]), np.arange(len(pieces))
+        out = [b""] * len(pieces)
+        while len(row):
+            at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(row), np.int64)
+            best = ranks[np.arange(len(row)), at] if ranks.shape[1] else np.full(len(row), NEVER)
+            done = best == NEVER
+            if done.any():
+                width, data = 4 * tokens.shape[1], tokens[done].astype("<u4").tobytes()
+                for i, r in enumerate(row[done].tolist()):
+                    out[r] = data[i * width : (i + 1) * width]
+                tokens, ranks, row, at, best = (x[~done] for x in (tokens, ranks, row, at, best))
+                if not len(row):
+                    break
+            every, size = np.arange(len(row)), tokens.shape[1]
+            tokens[every, at] = self.made_ids[best]
+            tokens = tokens[np.arange(size) != at[:, None] + 1].reshape(len(row), size - 1)
+            ranks = ranks[np.arange(size - 1) != at[:, None]].reshape(len(row), size - 2)
+            left, right = np.flatnonzero(at > 0), np.flatnonzero(at < size - 2)
+            ranks[left, at[left] - 1] = self.ranks_of(tokens[left, at[left] - 1], tokens[left, at[left]])
+            ranks[right, at[right]] = self.ranks_of(tokens[right, at[right]], tokens[right, at[right] + 1])
+        return out
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of the merges of many pairs."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NEVER)
+
+    def learn(self, words: set[str]) -> None:
+        """Encode and remember words, which hold no white space."""
+        parts: dict[str, list[str]] = {}
+        for word in words:
+            found = parts[word] = []
+            for part in self.special_split.split(word) if self.special_split and "<" in word else (word,):
+                if part in self.special:
+                    found.append(part)
+                elif part:
+                    part = part.lower() if part.isascii() else self.normalize(part)
+                    found += (part,) if part.isalpha() else self.pieces.findall(part)
+        known = self.parts
+        if len(known) >= REMEMBERED_WORDS:
+            known.clear()
+            known.update((t, np.array([i], "<u4").tobytes()) for t, i in self.special.items())
+        by_length: dict[int, list[tuple[str, bytes]]] = defaultdict(list)
+        for piece in set().union(*parts.values()) - known.keys():
+            data = piece.encode()
+            by_length[len(data)].append((piece, data))
+        for length, pieces in by_length.items():
+            names, data = zip(*pieces, strict=True)
+            if length <= SHORT:
+                known.update(zip(names, self.merge_many(data), strict=True))
+            else:
+                known.update((n, np.array(self.piece(d), "<u4").tobytes()) for n, d in pieces)
+        self.words.update((w, b"".join([known[p] for p in found])) for w, found in parts.items())
+
+    def encode_many(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text (null: none), as little-endian 32-bit numbers."""
+        at = 0
+        while at < len(texts):
+            words: list[list[str]] = []
+            count = 0
+            while at < len(texts) and count < WORDS_AT_ONCE:
+                text = texts[at] or ""
+                some = regex.findall(f"[^{WHITE_SPACE}]+", text) if any(c in text for c in NOT_SPACE) else text.split()
+                words.append(some)
+                at, count = at + 1, count + len(some)
+            if len(self.words) >= REMEMBERED_WORDS:  # words not seen for that long are forgotten
+                self.older, self.words = self.words, {}
+            unseen = set().union(*words) - self.words.keys()
+            again = unseen & self.older.keys()
+            self.words.update((w, self.older[w]) for w in again)
+            self.learn(unseen - again)
+            ids = self.words.__getitem__
+            for some in words:
+                yield b"".join(map(ids, some))
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a text (null: none), as little-endian 32-bit numbers."""
-        if not text:
-            return b""
-        if any(c in text for c in NOT_SPACE):
-            words = regex.findall(f"[^{WHITE_SPACE}]+", text)
-        else:
-            words = text.split()
-        known = self.words
-        out = [*map(known.get, words)]
-        for i in [i for i, ids in enumerate(out) if ids is None]:
-            w = words[i]
-            out[i] = ids = self.older.get(w) or self.word(w)
-            if len(w) <= 64:
-                if len(known) >= REMEMBERED_WORDS:  # words not seen for that long are forgotten
-                    self.older, self.words = known, (known := {})
-                known[w] = ids
-        return b"".join(out)
+        return next(self.encode_many([text]))
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]], suffix: str) -> int:
@@ -235,7 +294,7 @@ def encode_texts(df: DataFrame, text: str = "text", out: str = "ids", tokenizer:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         codec = encoder(tokenizer)
-        ids = [codec.encode(t) for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
+        ids = list(codec.encode_many(batch.column(batch.schema.get_field_index(text)).to_pylist()))
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype("i4")
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
         return pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, out])
@@ -272,8 +331,8 @@ def round_trip_digests(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -> D
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         to_ids, to_text = encoder(tokenizer), decoder(tokenizer)
         counts, id_digests, text_digests = [], [], []
-        for text in batch.column(1):
-            ids = np.frombuffer(to_ids.encode(text.as_py()), "<u4")
+        for data in to_ids.encode_many(batch.column(1).to_pylist()):
+            ids = np.frombuffer(data, "<u4")
             digits, decoded = hashlib.sha256(), hashlib.sha256()
             for at in range(0, len(ids), STEP):
                 some = ids[at : at + STEP].tolist()

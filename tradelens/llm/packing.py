@@ -199,8 +199,8 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEF
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         codec, rows, at = encoder(tokenizer), [], []
-        for i, text in enumerate(batch.column(1)):
-            ids = codec.encode(text.as_py()) + end
+        for i, ids in enumerate(codec.encode_many(batch.column(1).to_pylist())):
+            ids += end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 some = ids[start : start + 4 * capacity]
                 at.append(i)
