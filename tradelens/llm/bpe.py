@@ -36,8 +36,8 @@ from tradelens.llm.tables import arrow_map, table
 #: File names are looked up in the folder that this environment variable names.
 TOKENIZER_FOLDER = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-#: Words remembered in one table by each Python worker; it keeps three, together about 150 MB.
-REMEMBERED_WORDS = 300_000
+#: Words remembered in one table by each Python worker; it keeps three, together about 300 MB.
+REMEMBERED_WORDS = 500_000
 #: White space of the Unicode standard; Python's own str.split also splits at these four.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words of several texts that are looked up together, and bytes of a piece that is merged together with others.
@@ -55,6 +55,15 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def plain(text: str) -> bool:
+    """Whether a text has Latin-1 characters only, whose normal form is their lower case."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class Encoder:
     """Encodes texts with one tokenizer file: byte-level BPE in which nothing crosses white space."""
 
@@ -157,21 +166,25 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode and remember words, which hold no white space."""
+        whole: dict[str, str] = {}  # words that are one piece
         parts: dict[str, list[str]] = {}
         for word in words:
+            if word.isalpha() and plain(word):
+                whole[word] = word.lower()
+                continue
             found = parts[word] = []
             for part in self.special_split.split(word) if self.special_split and "<" in word else (word,):
                 if part in self.special:
                     found.append(part)
                 elif part:
-                    part = part.lower() if part.isascii() else self.normalize(part)
+                    part = part.lower() if plain(part) else self.normalize(part)
                     found += (part,) if part.isalpha() else self.pieces.findall(part)
         known = self.parts
         if len(known) >= REMEMBERED_WORDS:
             known.clear()
             known.update((t, np.array([i], "<u4").tobytes()) for t, i in self.special.items())
         by_length: dict[int, list[tuple[str, bytes]]] = defaultdict(list)
-        for piece in set().union(*parts.values()) - known.keys():
+        for piece in set(whole.values()).union(*parts.values()) - known.keys():
             data = piece.encode()
             by_length[len(data)].append((piece, data))
         for length, pieces in by_length.items():
@@ -180,6 +193,7 @@ class Encoder:
                 known.update(zip(names, self.merge_many(data), strict=True))
             else:
                 known.update((n, np.array(self.piece(d), "<u4").tobytes()) for n, d in pieces)
+        self.words.update(zip(whole, map(known.__getitem__, whole.values()), strict=True))
         self.words.update((w, b"".join([known[p] for p in found])) for w, found in parts.items())
 
     def encode_many(self, texts: list[str | None]) -> Iterator[bytes]:
