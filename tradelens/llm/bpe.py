@@ -17,6 +17,7 @@ of arrays.
 from __future__ import annotations
 
 import codecs
+import gc
 import hashlib
 import json
 import os
@@ -41,7 +42,7 @@ REMEMBERED_WORDS = 500_000
 #: White space of the Unicode standard; Python's own str.split also splits at these four.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words of several texts that are looked up together, and bytes of a piece that is merged together with others.
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 1_000_000
 SHORT = 32
 #: The rank of a pair that no merge joins.
 NEVER = 1 << 60
@@ -167,11 +168,14 @@ class Encoder:
     def learn(self, words: set[str]) -> None:
         """Encode and remember words, which hold no white space."""
         whole: dict[str, str] = {}  # words that are one piece
-        parts: dict[str, list[str]] = {}
+        parts: dict[str, list[str] | tuple[str, str]] = {}
         for word in words:
             if word.isalpha() and plain(word):
                 whole[word] = word.lower()
                 continue
+            if word[-1] in ".,;:" and word[:-1].isalpha() and plain(word):
+                parts[word] = (word[:-1].lower(), word[-1])
+                continue
             found = parts[word] = []
             for part in self.special_split.split(word) if self.special_split and "<" in word else (word,):
                 if part in self.special:
@@ -201,18 +205,24 @@ class Encoder:
         at = 0
         while at < len(texts):
             words: list[list[str]] = []
-            count = 0
-            while at < len(texts) and count < WORDS_AT_ONCE:
-                text = texts[at] or ""
-                some = regex.findall(f"[^{WHITE_SPACE}]+", text) if any(c in text for c in NOT_SPACE) else text.split()
-                words.append(some)
-                at, count = at + 1, count + len(some)
-            if len(self.words) >= REMEMBERED_WORDS:  # words not seen for that long are forgotten
-                self.older, self.words = self.words, {}
-            unseen = set().union(*words) - self.words.keys()
-            again = unseen & self.older.keys()
-            self.words.update((w, self.older[w]) for w in again)
-            self.learn(unseen - again)
+            collecting = gc.isenabled()
+            gc.disable()  # the many short-lived lists hold no cycles; each collection would walk them all
+            try:
+                count = 0
+                while at < len(texts) and count < WORDS_AT_ONCE:
+                    text = texts[at] or ""
+                    some = regex.findall(f"[^{WHITE_SPACE}]+", text) if any(c in text for c in NOT_SPACE) else text.split()
+                    words.append(some)
+                    at, count = at + 1, count + len(some)
+                if len(self.words) >= REMEMBERED_WORDS:  # words not seen for that long are forgotten
+                    self.older, self.words = self.words, {}
+                unseen = set().union(*words) - self.words.keys()
+                again = unseen & self.older.keys()
+                self.words.update((w, self.older[w]) for w in again)
+                self.learn(unseen - again)
+            finally:
+                if collecting:
+                    gc.enable()
             ids = self.words.__getitem__
             for some in words:
                 yield b"".join(map(ids, some))
