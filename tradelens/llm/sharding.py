@@ -39,7 +39,7 @@ def propagate(state: DataFrame, capacity: np.ndarray, max_rounds: int = 40) -> D
     """Move the copies of each group towards the shard that holds most of them.
 
     ``state`` has one row (group, shard, n) for each group and shard. Rounds end
-    when no further move is possible.
+    when no copy has a better shard with room.
     """
     shards = len(capacity)
     is_open = np.ones(shards, bool)
@@ -57,10 +57,11 @@ def propagate(state: DataFrame, capacity: np.ndarray, max_rounds: int = 40) -> D
         load, staying = flows.sum(1), flows.diagonal().copy()
         np.fill_diagonal(flows, 0)
         moves = quotas(flows, load, capacity)
-        is_open = staying < capacity
+        if not flows.sum():
+            break
+        # Where nothing more can go, copies gather in their next best shard.
+        is_open &= (staying < capacity) & ((moves.sum(0) > 0) | (flows.sum(0) == 0))
         if not moves.sum():
-            if (flows.sum() == 0) or not (flows[:, ~is_open].sum()):
-                break
             continue
         quota = F.array(*(F.lit(int(x)) for x in moves.ravel()))[F.col("shard") * shards + F.col("target")]
         moved = F.greatest(F.lit(0), F.least(F.col("n"), quota - F.col("before")))
