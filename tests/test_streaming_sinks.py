@@ -3,7 +3,7 @@
 import os
 import uuid
 
-from tradelens.streaming.feed import _overwrite_result, _per_batch_folders, read_batches
+from tradelens.streaming.feed import _per_batch_folders, latest_rows, read_batches
 
 
 def test_replayed_batch_is_written_once(spark, scratch_dir):
@@ -18,9 +18,27 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     assert rows == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_complete_result_is_rewritten(spark, scratch_dir):
+def test_the_latest_batch_of_a_key_wins(spark, scratch_dir):
     path = os.path.join(scratch_dir, f"result-{uuid.uuid4().hex}")
-    write = _overwrite_result(path)
-    write(spark.createDataFrame([("x", 1)], "k string, n bigint"), 0)
-    write(spark.createDataFrame([("x", 2), ("y", 1)], "k string, n bigint"), 1)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("x", 2), ("y", 1)]
+    write = _per_batch_folders(path, lambda b: b)
+    write(spark.createDataFrame([("x", 1), ("z", 5)], "k string, n bigint"), 9)
+    write(spark.createDataFrame([("x", 2), ("y", 1)], "k string, n bigint"), 10)
+    assert sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect()) == [("x", 2), ("y", 1), ("z", 5)]
+
+
+def test_a_late_file_writes_only_its_own_keys(spark, scratch_dir):
+    from tradelens.streaming import feed as S
+
+    base = os.path.join(scratch_dir, f"late-{uuid.uuid4().hex}")
+    # Made-up landed lines for the test.
+    land = lambda name, year: spark.createDataFrame(
+        [(name, 0, f"Chile;{year};010101;x;Export;5;1;kg;1;01_a")], "feed_file string, byte_offset bigint, line string"
+    ).selectExpr("*", "timestamp'2018-01-01 00:00:00' as landed_at").coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    for name, year in (("a", 2015), ("b", 2016), ("late", 1990)):
+        land(name, year)
+        S.run_until_caught_up(S.transactions_per_year(S.read_landing(spark, f"{base}/landing"), f"{base}/result", f"{base}/progress"))
+    rows = spark.read.parquet(f"{base}/result")
+    last = rows.agg({"batch_id": "max"}).first()[0]
+    assert [r.year for r in rows.where(rows.batch_id == last).collect()] in (["1990"], [])
+    assert [r.year for r in rows.where(rows.year == "1990").collect()] == ["1990"]
+    assert rows.count() == 3

@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tradelens.zip tradelens/__main__.py JOB TABLES_DIR [OUTPUT]
-    python -m tradelens JOB TABLES_DIR [OUTPUT]
+    spark-submit --py-files tradelens.zip tradelens/__main__.py JOB TABLES_DIR [OUTPUT] [NAME=VALUE ...]
+    python -m tradelens JOB TABLES_DIR [OUTPUT] [NAME=VALUE ...]
 
 JOB is a function name in ``tradelens.jobs`` (for example
 ``value_range_per_country_year``). Without OUTPUT the first rows are shown;
-with it the result is written there as Parquet, refusing an existing path.
+with it the result is written there, refusing an existing path: as Parquet,
+or by a report job as its sorted text file. NAME=VALUE sets a parameter of the
+job, for example ``country=Chile``.
 ``reports_from_landing LANDING_DIR OUTPUT`` writes the eight report folders
 from a landing folder of text files.
 """
@@ -24,6 +26,8 @@ def main(argv: list[str]) -> int:
 
     from tradelens import jobs
 
+    options = dict(a.split("=", 1) for a in argv[2:] if a.split("=", 1)[0].isidentifier() and "=" in a)
+    argv = argv[:2] + [a for a in argv[2:] if a.split("=", 1)[0] not in options]
     name, tables_dir = argv[0], argv[1]
     job = getattr(jobs, name, None)
     if job is None or not callable(job) or name.startswith("_"):
@@ -39,7 +43,10 @@ def main(argv: list[str]) -> int:
             return 2
         job(spark, tables_dir, argv[2]).show(50, truncate=False)
         return 0
-    result = job(spark, tables_dir)
+    if "path" in inspect.signature(job).parameters and len(argv) > 2:
+        job(spark, tables_dir, path=argv[2], **options).show(50, truncate=False)
+        return 0
+    result = job(spark, tables_dir, **options)
     if len(argv) > 2:
         result.write.mode("errorifexists").parquet(argv[2])
     else:

@@ -24,6 +24,13 @@ from tradelens.plans import models as M
 from tradelens.plans import one_scan
 from tradelens.plans import reports as R
 from tradelens.plans import revisions as V
+from tradelens.plans.store import (
+    merge_corrections_into_store,
+    merge_ranges_into_store,
+    read_ranges,
+    write_ranges,
+    write_store,
+)
 from tradelens.sources.feed import load_table
 from tradelens.sources import sinks
 from tradelens.sources.sinks import new_run_dir, read_report_text
@@ -86,7 +93,14 @@ def parse_integer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.parse_integer_values(recs).select(*LINE_ID, "trade_value")
 
 
-def rejected_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_value_rows(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the lines that the range report rejects for their value as a table; return it as stored."""
+    path = path or new_run_dir(spark, "rejected_values")
+    sinks.write_table(_rejected_values(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def _rejected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.rejected_value_rows(feed_records(spark, tables_dir)).select(*LINE_ID, "line", "value_text")
 
 
@@ -123,45 +137,55 @@ def unpivot_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ the reports
 
 
-def _report(spark: SparkSession, tables_dir: str, name: str, write: bool = True) -> DataFrame:
-    """Run one report; write its text file to a new folder; return its rows."""
-    result = R.run_report(feed_records(spark, tables_dir), name).cache()
-    if write:
-        layout = R.report_layout(name)
-        sinks.write_report_text(result.withColumn("text", layout.text), new_run_dir(spark, name), layout.keys)
+def _report(spark: SparkSession, tables_dir: str, name: str, path: str | None, **options: str) -> DataFrame:
+    """Run one report on the lines that have landed by now; write its text file; return its rows.
+
+    ``path`` is the report's folder and must not exist; by default it is a new one.
+    """
+    path = path or new_run_dir(spark, name)
+    result = R.run_report(feed_records(spark, tables_dir), name, **options).checkpoint()
+    layout = R.report_layout(name)
+    sinks.write_report_text(result.withColumn("text", layout.text), path, layout.keys)
     return result
 
 
-def country_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "country_transaction_count")
+def country_transaction_count(spark: SparkSession, tables_dir: str, path: str | None = None,
+                              country: str = R.DEFAULT_COUNTRY) -> DataFrame:
+    return _report(spark, tables_dir, "country_transaction_count", path, country=country)
 
 
-def transactions_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "transactions_per_year")
+def transactions_per_year(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return _report(spark, tables_dir, "transactions_per_year", path)
 
 
-def transactions_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "transactions_per_category")
+def transactions_per_category(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return _report(spark, tables_dir, "transactions_per_category", path)
 
 
-def transactions_per_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "transactions_per_flow")
+def transactions_per_flow(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return _report(spark, tables_dir, "transactions_per_flow", path)
 
 
-def country_avg_value_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "country_avg_value_per_year")
+def country_avg_value_per_year(spark: SparkSession, tables_dir: str, path: str | None = None,
+                               country: str = R.DEFAULT_COUNTRY) -> DataFrame:
+    return _report(spark, tables_dir, "country_avg_value_per_year", path, country=country)
 
 
-def country_year_value_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "country_year_value_extremes")
+def country_year_value_extremes(spark: SparkSession, tables_dir: str, path: str | None = None,
+                                country: str = R.DEFAULT_COUNTRY, year: str = R.DEFAULT_YEAR) -> DataFrame:
+    return _report(spark, tables_dir, "country_year_value_extremes", path, country=country, year=year)
 
 
-def country_flow_avg_value_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "country_flow_avg_value_per_year")
+def country_flow_avg_value_per_year(spark: SparkSession, tables_dir: str, path: str | None = None,
+                                    country: str = R.DEFAULT_COUNTRY, flow: str = R.DEFAULT_FLOW) -> DataFrame:
+    return _report(spark, tables_dir, "country_flow_avg_value_per_year", path, country=country, flow=flow)
 
 
-def value_range_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report(spark, tables_dir, "value_range_per_country_year")
+def value_range_per_country_year(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The range report; the lines it rejects for their value go to the table ``<path>-rejects``."""
+    path = path or new_run_dir(spark, "value_range_per_country_year")
+    sinks.write_table(_rejected_values(spark, tables_dir), f"{path}-rejects")
+    return _report(spark, tables_dir, "value_range_per_country_year", path)
 
 
 def all_reports_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,6 +266,10 @@ def line_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.line_quality_summary(feed_lines(spark, tables_dir))
 
 
+def sender_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.sender_quality_summary(feed_lines(spark, tables_dir), load_table(spark, tables_dir, "feed_files"))
+
+
 def feed_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.feed_manifest_check(feed_lines(spark, tables_dir), load_table(spark, tables_dir, "feed_files"))
 
@@ -303,8 +331,6 @@ def apply_trade_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrite); the merge is staged first because a table cannot be read and
     overwritten by the same job.
     """
-    from tradelens.plans.store import merge_corrections_into_store, write_store
-
     base = new_run_dir(spark, "typed_store")
     store = f"{base}/typed"
     typed = Q.clean_trade_records(feed_records(spark, tables_dir)).withColumn(
@@ -328,11 +354,18 @@ def incremental_value_range_merge(spark: SparkSession, tables_dir: str, cutoff:
     lines = feed_lines(spark, tables_dir)
     before = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
     base = new_run_dir(spark, "value_ranges")
-    stored_path, merged_path = f"{base}/v1", f"{base}/v2"
-    sinks.write_table(_ranges_of_lines(lines.where(before)), stored_path)
-    new = _ranges_of_lines(lines.where(~before))
-    sinks.write_table(V.merge_value_ranges(spark.read.parquet(stored_path), new), merged_path)
-    return spark.read.parquet(merged_path)
+    write_ranges(_ranges_of_lines(lines.where(before)), f"{base}/ranges")
+    return merge_landed_ranges(spark, tables_dir, f"{base}/ranges", cutoff)
+
+
+def merge_landed_ranges(spark: SparkSession, tables_dir: str, store: str, since: str) -> DataFrame:
+    """Merge the lines landed at or after ``since`` into the stored ranges at ``store``; return the store.
+
+    Only the years of these lines are read and rewritten; merging them again changes nothing.
+    """
+    landed = feed_lines(spark, tables_dir).where(F.col("landed_at") >= F.to_timestamp(F.lit(since)))
+    merge_ranges_into_store(spark, store, _ranges_of_lines(landed), new_run_dir(spark, "ranges-staging"))
+    return read_ranges(spark, store)
 
 
 # --------------------------------------------------------------- estimates
@@ -355,7 +388,7 @@ def approx_top_countries(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 
 def sampled_transactions_per_year(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
-    return E.sampled_transactions_per_year(feed_records(spark, tables_dir), fraction)
+    return E.sampled_transactions_per_year(feed_lines(spark, tables_dir), fraction)
 
 
 # ------------------------------------------------------------------ models
@@ -363,11 +396,18 @@ def sampled_transactions_per_year(spark: SparkSession, tables_dir: str, fraction
 
 
 def country_trade_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.country_trade_profile_clusters(clean_records(spark, tables_dir))
+    return M.country_trade_profile_clusters(clean_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
 
 
 def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.category_from_description(clean_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
+    """Predict the category of every clean line and of the lines that lack just that field."""
+    records = feed_records(spark, tables_dir)
+    without = records.where(P.width_exactly(9)).select(
+        *LINE_ID, strip("commodity").alias("commodity"), strip("comm_code").alias("comm_code"),
+        F.lit(None).cast("string").alias("category"),
+    )
+    lines = clean_records(spark, tables_dir).select(without.columns).unionByName(without)
+    return M.category_from_description(lines, load_table(spark, tables_dir, "commodity_codes"))
 
 
 def trade_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,7 +419,8 @@ def trade_balance_per_country_year(spark: SparkSession, tables_dir: str) -> Data
 
 
 def revision_impact_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    corrections = V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions"))
+    sinks.checkpoint_dir(spark)
+    corrections = V.latest_revision_per_record(load_table(spark, tables_dir, "trade_revisions")).checkpoint()
     return V.revision_impact_per_country_year(clean_records(spark, tables_dir), corrections)
 
 

@@ -4,9 +4,8 @@ reconciliation and commodity-code checks.
 
 Each is one or two grouped aggregates over the feed with map-side partial
 aggregation, so skewed keys (a hot country, a file resent many times, a
-line repeated a million times) are combined before the shuffle. The code
-list is small and fixed in size; it is broadcast only behind a row-count
-check.
+line repeated a million times) are combined before the shuffle. Spark
+broadcasts the code list, which is small, by its size at run time.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import integer_value
 from tradelens.functions.text import normalize, strip
-from tradelens.operators.joins import bounded_broadcast
 from tradelens.operators.records import (
     HEADER_PREFIX,
     range_report_candidate,
@@ -25,7 +23,6 @@ from tradelens.operators.records import (
     width_exactly,
 )
 from tradelens.plans import reports as R
-from tradelens.sources.sinks import checkpoint_dir
 
 # A plain decimal number: sign, digits, fraction, exponent.
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -121,26 +118,45 @@ def quarantine(records: DataFrame) -> DataFrame:
     return quarantine_part(classified_table(records))
 
 
-def line_quality_summary(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
-    """Per landed file: lines, headers, empty, clean and quarantined by first failing test."""
+def lines_by_outcome(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
+    """Per landed file: lines, headers, empty and clean ones, and the others by first failing test."""
     recs = tested_records(split_records(lines))
     header = F.col("line").startswith(header_prefix)
     empty = ~header & (F.col("line") == F.lit(""))
     data = ~header & ~empty
-    reason = F.col("reason")
     n = lambda cond: F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
     return recs.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         n(header).alias("n_header"),
         n(empty).alias("n_empty"),
-        n(data & reason.isNull()).alias("n_clean"),
-        n(data & (reason == "width")).alias("n_bad_width"),
-        n(data & (reason == "year")).alias("n_bad_year"),
-        n(data & (reason == "value")).alias("n_bad_value"),
-        n(data & reason.isin("country", "flow")).alias("n_bad_other"),
+        n(data & F.col("reason").isNull()).alias("n_clean"),
+        *(n(data & (F.col("reason") == r)).alias(f"n_bad_{r}") for r in QUARANTINE_REASONS),
     )
 
 
+def line_quality_summary(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
+    """Per landed file: lines, headers, empty, clean and quarantined by first failing test."""
+    counts = lines_by_outcome(lines, header_prefix)
+    return counts.select("feed_file", "n_lines", "n_header", "n_empty", "n_clean", "n_bad_width", "n_bad_year",
+                         "n_bad_value", (F.col("n_bad_country") + F.col("n_bad_flow")).alias("n_bad_other"))
+
+
+def sender_quality_summary(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per sender: landed files, their lines by outcome and the share of dirty ones.
+
+    Senders none of whose files landed have a row of zeros. Files that are
+    missing from the manifest, or have no sender there, count for a null sender.
+    """
+    files = lines_by_outcome(lines).join(manifest.select("feed_file", "sender"), "feed_file", "full_outer")
+    bad = [f"n_bad_{r}" for r in QUARANTINE_REASONS]
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    sums = files.groupBy("sender").agg(
+        F.count("n_lines").alias("n_files"), *(total(c) for c in ("n_lines", "n_header", "n_empty", "n_clean", *bad))
+    )
+    dirty = sum((F.col(c) for c in bad[1:]), F.col(bad[0]))
+    return sums.select("*", F.when(dirty + F.col("n_clean") > 0, dirty / (dirty + F.col("n_clean"))).alias("dirty_share"))
+
+
 def feed_manifest_check(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Landed files against the sender manifest.
 
@@ -180,31 +196,12 @@ def feed_manifest_check(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
     """Exact line texts delivered two or more times, within or across files.
 
-    First only a 96-bit fingerprint of each line is shuffled to find
-    fingerprints seen twice; then just the lines with such a fingerprint are
-    grouped by their exact text, (line, file) first and line second, each
-    with map-side combining. A line repeated across a third of the feed is
-    collapsed per task before any shuffle, and unique lines never move their
-    text. Fingerprint collisions only add candidates, which the exact
-    grouping drops.
+    Copies are combined in each task before any shuffle, first by line and
+    file and then by line, so a line repeated across a third of the feed
+    costs one row per task and file.
     """
     data = lines.where((F.col("line") != F.lit("")) & ~F.col("line").startswith(header_prefix))
-    fingerprint = [F.xxhash64("line").alias("_h1"), F.hash("line").alias("_h2")]
-    seen_twice = (
-        data.select(*fingerprint)
-        .groupBy("_h1", "_h2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_h1", "_h2")
-    )
-    # Materialised once in the shared checkpoint folder, so sizing it for the
-    # broadcast decision does not run the fingerprint shuffle a second time.
-    checkpoint_dir(lines.sparkSession)
-    seen_twice = seen_twice.checkpoint(eager=True)
-    candidates = data.select("line", "feed_file", "landed_at", *fingerprint).join(
-        bounded_broadcast(seen_twice), ["_h1", "_h2"], "left_semi"
-    )
-    per_file = candidates.groupBy("line", "feed_file").agg(
+    per_file = data.groupBy("line", "feed_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_landed_at")
     )
     return (
@@ -266,7 +263,7 @@ def unknown_commodity_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy(strip("comm_code").alias("comm_code"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
-    listed = bounded_broadcast(codes.select("comm_code").distinct())
+    listed = codes.select("comm_code").distinct()
     unknown = per_code.join(listed, "comm_code", "left_anti")
     padded = listed.select(F.col("comm_code").alias("padded"), F.lit(True).alias("_hit"))
     candidate = F.when(F.col("comm_code").rlike(r"\A[0-9]{1,5}\z"), F.lpad("comm_code", 6, "0"))
@@ -288,7 +285,7 @@ def country_spelling_variants(records: DataFrame) -> DataFrame:
 def code_year_validity(clean: DataFrame, codes: DataFrame) -> DataFrame:
     """Clean lines that use a listed code outside its validity years, per (code, year)."""
     per_code_year = clean.groupBy("comm_code", "year").agg(F.count(F.lit(1)).alias("n_lines"))
-    listed = bounded_broadcast(codes.select("comm_code", "first_year", "last_year"))
+    listed = codes.select("comm_code", "first_year", "last_year")
     j = per_code_year.join(listed, "comm_code")
     outside = (F.col("year") < F.col("first_year")) | (
         F.col("last_year").isNotNull() & (F.col("year") > F.col("last_year"))

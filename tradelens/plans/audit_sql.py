@@ -49,6 +49,28 @@ SELECT feed_file, count(*) AS n_lines,
   count(*) FILTER (WHERE NOT is_header AND NOT is_empty AND reason IN ('country', 'flow')) AS n_bad_other
 FROM per_line GROUP BY feed_file"""
 
+SENDER_QUALITY_SUMMARY_SQL = CLASSIFIED_SQL + """, landed AS (
+  SELECT t.feed_file, CASE
+    WHEN starts_with(t.line, 'country_or_area') THEN 'header'
+    WHEN t.line = '' THEN 'empty'
+    ELSE coalesce(c.reason, 'clean') END AS outcome
+  FROM trade_feed t LEFT JOIN classified c ON t.feed_file = c.feed_file AND t.byte_offset = c.byte_offset
+), by_sender AS (
+  SELECT m.sender, count(DISTINCT l.feed_file) AS n_files, count(l.feed_file) AS n_lines,
+    count(*) FILTER (WHERE outcome = 'header') AS n_header,
+    count(*) FILTER (WHERE outcome = 'empty') AS n_empty,
+    count(*) FILTER (WHERE outcome = 'clean') AS n_clean,
+    count(*) FILTER (WHERE outcome = 'width') AS n_bad_width,
+    count(*) FILTER (WHERE outcome = 'year') AS n_bad_year,
+    count(*) FILTER (WHERE outcome = 'value') AS n_bad_value,
+    count(*) FILTER (WHERE outcome = 'country') AS n_bad_country,
+    count(*) FILTER (WHERE outcome = 'flow') AS n_bad_flow
+  FROM landed l FULL OUTER JOIN feed_files m ON l.feed_file = m.feed_file
+  GROUP BY m.sender
+)
+SELECT *, (n_lines - n_header - n_empty - n_clean) / nullif(n_lines - n_header - n_empty, 0)::DOUBLE AS dirty_share
+FROM by_sender"""
+
 FEED_MANIFEST_CHECK_SQL = """
 WITH arrived AS (
   SELECT feed_file, count(*) AS arrived_lines, sum(octet_length(encode(line)) + 1) AS arrived_bytes

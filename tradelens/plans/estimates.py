@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import strip
+from tradelens.operators.records import drop_header_lines, split_records
 from tradelens.plans import reports as R
 
 # log2 of the theta sketch's nominal entries: exact below 16,384 distinct
@@ -26,9 +27,11 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_commodities_per_country(clean: DataFrame) -> DataFrame:
     """Estimated distinct commodity codes per upper-cased country, with exact row counts."""
-    return clean.groupBy(F.upper("country").alias("country")).agg(
+    # Rows are counted per country and code first, so the sketches take few rows.
+    per_code = clean.groupBy(F.upper("country").alias("country"), "comm_code").agg(F.count(F.lit(1)).alias("n"))
+    return per_code.groupBy("country").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("comm_code", THETA_LG_NOM_ENTRIES)).cast("bigint").alias("approx_codes"),
-        F.count(F.lit(1)).alias("exact_rows"),
+        F.sum("n").alias("exact_rows"),
     )
 
 
@@ -63,12 +66,14 @@ def approx_top_countries(clean: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("approx_lines").desc(), F.col("country")).limit(k)
 
 
-def sampled_transactions_per_year(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Per-year line counts estimated from a Bernoulli sample of the lines.
+def sampled_transactions_per_year(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Per-year line counts estimated from a random sample of the landed lines.
 
-    The year report's rules decide which lines count; each line is kept
-    independently with probability ``fraction``.
+    A hash of file and offset chooses each line with probability ``fraction``
+    before it is split, so the sample is the same however the files are read.
+    The year report's rules decide which of the chosen lines count.
     """
-    kept = records.where(R.accepts_year_count()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64("feed_file", "byte_offset", F.lit(seed)), F.lit(1 << 30))
+    kept = split_records(drop_header_lines(lines.where(place < int(fraction * (1 << 30))))).where(R.accepts_year_count())
     counts = kept.groupBy(strip("year").alias("year")).agg(F.count(F.lit(1)).alias("sampled"))
     return counts.select("year", "sampled", (F.col("sampled") / F.lit(float(fraction))).alias("estimate"))

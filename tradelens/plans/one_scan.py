@@ -125,7 +125,8 @@ def write_report_folders(lines: DataFrame, base: str) -> None:
     """One folder per report under ``base`` (``report=<name>``), one text file each.
 
     Rows of one report share a task, sorted by position, so each folder gets
-    exactly one data file. Fails if ``base`` exists.
+    exactly one data file; a report without rows gets an empty one. Fails if
+    ``base`` exists.
     """
     (
         lines.repartition("report")
@@ -136,3 +137,7 @@ def write_report_folders(lines: DataFrame, base: str) -> None:
         .option("lineSep", "\n")
         .text(base)
     )
+    written = {r["report"] for r in lines.select("report").distinct().collect()}
+    for name in R.REPORT_NAMES:
+        if name not in written:
+            lines.where(F.lit(False)).select("text").write.mode("errorifexists").text(f"{base}/report={name}")

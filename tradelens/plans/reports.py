@@ -198,8 +198,8 @@ def report_layout(name: str) -> ReportLayout:
     raise ValueError(f"unknown report {name!r}")
 
 
-def run_report(records: DataFrame, name: str) -> DataFrame:
-    """One report with its default parameters."""
+def run_report(records: DataFrame, name: str, **options: str) -> DataFrame:
+    """One report; ``options`` are its country, year or flow where it has them."""
     return {
         "country_transaction_count": country_transaction_count,
         "transactions_per_year": transactions_per_year,
@@ -209,7 +209,7 @@ def run_report(records: DataFrame, name: str) -> DataFrame:
         "country_year_value_extremes": country_year_value_extremes,
         "country_flow_avg_value_per_year": country_flow_avg_value_per_year,
         "value_range_per_country_year": value_range_per_country_year,
-    }[name](records)
+    }[name](records, **options)
 
 
 # ---------------------------------------------------- whole-population forms

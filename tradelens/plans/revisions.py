@@ -4,8 +4,8 @@ Revisions arrive as messages; a message sent twice appears as identical rows
 with one ``revision_id``. The latest message per record key wins (ties go to
 the larger id). Applying corrections is an upsert: revised records are
 replaced, withdrawn ones deleted and records the feed lacked inserted.
-Corrections grow with the feed, so their keys are broadcast only behind a
-size check and otherwise joined by shuffle on the record key.
+Corrections grow with the feed, so Spark decides by their size at run time
+whether their keys are broadcast or joined by shuffle.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.aggregates import min_max_by
-from tradelens.operators.joins import bounded_broadcast
-
 RECORD_KEY = ["country", "year", "comm_code", "flow"]
 
 
@@ -67,10 +64,7 @@ def apply_trade_revisions(base: DataFrame, corrections: DataFrame) -> DataFrame:
     if "revision_id" not in base.columns:
         base = base.withColumn("revision_id", F.lit(None).cast("bigint"))
     keyed_base = base.select(*MERGED_COLUMNS, *_match_key(base))
-    # Corrections are far fewer than base rows; their keys are broadcast when
-    # a size check allows, so the base is never shuffled, and otherwise
-    # shuffle-joined (adaptive execution splits a skewed key's partition).
-    keys = bounded_broadcast(corrections.select(*_match_key(corrections)).distinct())
+    keys = corrections.select(*_match_key(corrections)).distinct()
     kept = keyed_base.join(keys, MATCH, "left_anti").select(*MERGED_COLUMNS)
     inserted = corrections.where(~F.col("withdrawn")).select(
         F.lit(None).cast("string").alias("feed_file"),
@@ -103,11 +97,6 @@ def merge_value_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def range_of(values: DataFrame) -> DataFrame:
-    """Per-country-year integer range of (country, year, trade_value) rows."""
-    return min_max_by(values, ["country", "year"], ignore_nan=False)
-
-
 def revision_impact_per_country_year(base: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per upper-cased country and year: total value before and after the corrections.
 

@@ -12,23 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.plans.revisions import MERGED_COLUMNS, apply_trade_revisions
+from tradelens.plans.revisions import MERGED_COLUMNS, apply_trade_revisions, merge_value_ranges
 from tradelens.sources.sinks import checkpoint_dir
 
 
-# Files per year partition: rows of one year are spread over this many write
-# tasks by a hash of the line id, so a year holding a third of all rows is
-# still written in parallel while the file count stays bounded.
-FILES_PER_YEAR = 16
-
-
-def by_year_for_writing(df: DataFrame, files_per_year: int = FILES_PER_YEAR) -> DataFrame:
-    """Cluster rows by year and a small salt before a year-partitioned write.
-
-    Without it every scan task would write one file for each year it saw.
-    """
-    salt = F.pmod(F.xxhash64("feed_file", "byte_offset", "comm_code"), F.lit(files_per_year))
-    return df.repartition(F.col("year"), salt)
+def by_year_for_writing(df: DataFrame) -> DataFrame:
+    """Bring rows of one year together before a year-partitioned write; large years are split by size."""
+    return df.hint("rebalance", "year")
 
 
 def write_store(df: DataFrame, store: str) -> None:
@@ -45,24 +35,16 @@ def merge_corrections_into_store(spark: SparkSession, store: str, corrections: D
     # rows); they are materialised once in the shared checkpoint folder.
     checkpoint_dir(spark)
     corrections = corrections.checkpoint(eager=True)
-    touched_years = corrections.select(F.col("year").cast("int").alias("year")).distinct()
-    current = spark.read.parquet(store)
-    touched = current.join(touched_years, "year", "left_semi")
+    years = [r[0] for r in corrections.select(F.col("year").cast("int")).distinct().collect()]  # at most 10,000
+    touched = spark.read.parquet(store).where(F.col("year").isin(years))
     merged = apply_trade_revisions(touched, corrections)
     by_year_for_writing(merged.select(*MERGED_COLUMNS)).write.mode("errorifexists").partitionBy("year").parquet(staging)
     staged = spark.read.parquet(staging).select(*MERGED_COLUMNS)
     # Touched years left without any row (every record withdrawn) get no
     # staged file, so dynamic overwrite would keep their old rows; each is
     # overwritten with an empty file instead. Years number a few dozen.
-    emptied = [
-        r["year"] for r in touched_years.join(staged.select("year").distinct(), "year", "left_anti").collect()
-    ]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("year").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    emptied = set(years) - {r["year"] for r in staged.select("year").distinct().collect()}
+    replace_years(staged, store)
     if emptied:
         present = current_years(spark, store)
         no_rows = staged.where(F.lit(False)).drop("year")
@@ -71,6 +53,31 @@ def merge_corrections_into_store(spark: SparkSession, store: str, corrections: D
                 no_rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/year={year}")
 
 
+def replace_years(df: DataFrame, store: str) -> None:
+    """Overwrite just the years of the store that ``df`` has rows for."""
+    by_year_for_writing(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(store)
+
+
+def write_ranges(ranges: DataFrame, store: str) -> None:
+    """Write a new store of (country, year, min_value, max_value), partitioned by year."""
+    by_year_for_writing(ranges).write.mode("errorifexists").partitionBy("year").parquet(store)
+
+
+def read_ranges(spark: SparkSession, store: str) -> DataFrame:
+    schema = "country string, min_value bigint, max_value bigint, year string"
+    return spark.read.schema(schema).parquet(store).select("country", "year", "min_value", "max_value")
+
+
+def merge_ranges_into_store(spark: SparkSession, store: str, new: DataFrame, staging: str) -> None:
+    """Widen the stored ranges by ``new`` ones; years without new ranges are neither read nor written."""
+    checkpoint_dir(spark)
+    new = new.checkpoint()
+    years = [r["year"] for r in new.select("year").distinct().collect()]  # four digits: at most 10,000
+    merged = merge_value_ranges(read_ranges(spark, store).where(F.col("year").isin(years)), new)
+    write_ranges(merged, staging)
+    replace_years(read_ranges(spark, staging), store)
+
+
 def current_years(spark: SparkSession, store: str) -> set[int]:
     """Year partitions present in the store (one row per year is read back)."""
     return {r["year"] for r in spark.read.parquet(store).select("year").distinct().collect()}

@@ -37,6 +37,9 @@ def _decoded_path(uri):
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines under a landing folder: ``feed_file`` (relative path) and ``line``.
 
+    ``root`` can also be a single file or a pattern; then ``feed_file`` is the
+    file's name. Files whose name starts with ``_`` or ``.`` are not read, as
+    everywhere in Spark: senders use such names for unfinished uploads.
     Plain and gzip files are both read, subfolders included; empty lines,
     headers, repeats and any byte of a line other than ``\\n`` are kept
     exactly.
@@ -48,5 +51,6 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(F.col("value").alias("line"), _decoded_path(F.col("_metadata.file_path")).alias("path"))
     )
-    first = F.locate(root_path, F.col("path")) + F.lit(len(root_path))
-    return raw.select(F.substr(F.col("path"), first).alias("feed_file"), F.col("line"))
+    path = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.when(path.startswith(root_path), F.substr(path, F.lit(len(root_path) + 1)))
+    return raw.select(F.coalesce(relative, F.substring_index(path, "/", -1)).alias("feed_file"), F.col("line"))

@@ -8,15 +8,15 @@ progress in a checkpoint, so a stopped job resumes where it left off and
 picks up files that landed meanwhile.
 
 * Count, mean and range reports keep their groups in Spark's state store
-  and rewrite their small result table after each micro-batch
-  (``complete`` output: one row per flow, year or country-year).
+  and write the keys that a micro-batch changed; ``latest_rows`` reads the
+  current table.
 * Row outputs (typed table, quarantine, rejected values) and the landing
   monitor write each micro-batch into its own ``batch_id=N`` folder with
   overwrite, so a batch replayed after a failure replaces its own output
   and no line is ever written twice.
 
-``run_until_caught_up`` runs a query with ``availableNow``: all files
-present at start are processed in micro-batches, then the query stops.
+By default a job takes all files present at its start and stops; with a
+``trigger`` such as ``{"processingTime": "1 minute"}`` it keeps running.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from tradelens.operators.records import drop_header_lines, split_records, width_
 from tradelens.plans import audit as Q
 from tradelens.plans import reports as R
 
+#: Process what has landed, then stop.
+ONCE = {"availableNow": True}
+
 FEED_SCHEMA = "feed_file string, byte_offset bigint, line string, landed_at timestamp"
 
 
@@ -52,62 +55,48 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _overwrite_result(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-# Partitions of the state store of the keyed streaming reports. Their
-# groups number a few thousand at most and the input is combined map-side
-# before the shuffle, so a few dozen partitions suffice at any input size.
-STATE_PARTITIONS = 32
+def _start_changed(agg: DataFrame, result: str, checkpoint: str, name: str, trigger: dict) -> StreamingQuery:
+    """Start a keyed aggregation that writes the changed keys of each micro-batch.
 
+    The groups live in Spark's state store, in as many partitions as the
+    session shuffles into when the query first starts.
+    """
+    return (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(_per_batch_folders(result, lambda b: b))
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+        .trigger(**trigger)
+        .start()
+    )
 
-def _start_complete(agg: DataFrame, result: str, checkpoint: str, name: str,
-                    state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
-    """Start a keyed aggregation that rewrites its small result after each micro-batch.
 
-    The number of state partitions is fixed when a query first starts (it is
-    kept in the checkpoint), so it is set on the session only while the query
-    is being started, which is when the query takes its own copy of the
-    session settings.
-    """
-    spark = agg.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return (
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_result(result))
-            .option("checkpointLocation", checkpoint)
-            .queryName(name)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def latest_rows(spark: SparkSession, result: str, keys: list[str]) -> DataFrame:
+    """The current table of a report that writes changed keys: each key's row of its latest batch."""
+    rows = spark.read.parquet(result)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def _records(stream: DataFrame) -> DataFrame:
     return split_records(drop_header_lines(stream))
 
 
-def transactions_per_flow(stream: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
-    """Per-flow line counts, rewritten after each micro-batch."""
+def transactions_per_flow(stream: DataFrame, result: str, checkpoint: str, trigger: dict = ONCE) -> StreamingQuery:
+    """Per-flow line counts, whose changed keys are written after each micro-batch."""
     agg = R.transactions_per_flow(_records(stream))
-    return _start_complete(agg, result, checkpoint, "transactions_per_flow")
+    return _start_changed(agg, result, checkpoint, "transactions_per_flow", trigger)
 
 
-def transactions_per_year(stream: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
-    """Per-year line counts, rewritten after each micro-batch."""
+def transactions_per_year(stream: DataFrame, result: str, checkpoint: str, trigger: dict = ONCE) -> StreamingQuery:
+    """Per-year line counts, whose changed keys are written after each micro-batch."""
     agg = R.transactions_per_year(_records(stream))
-    return _start_complete(agg, result, checkpoint, "transactions_per_year")
+    return _start_changed(agg, result, checkpoint, "transactions_per_year", trigger)
 
 
 def country_avg_value_per_year(stream: DataFrame, result: str, checkpoint: str,
-                               country: str = R.DEFAULT_COUNTRY) -> StreamingQuery:
+                               country: str = R.DEFAULT_COUNTRY, trigger: dict = ONCE) -> StreamingQuery:
     """One country's mean per year, from running sums and counts.
 
     The state holds (sum, count) per year, so a late file holding an old
@@ -121,13 +110,13 @@ def country_avg_value_per_year(stream: DataFrame, result: str, checkpoint: str,
     agg = kept.groupBy("year").agg(
         F.sum("trade_value").alias("total"), F.count(F.lit(1)).alias("n_values")
     ).select("year", (F.col("total") / F.col("n_values")).alias("avg_value"), "n_values")
-    return _start_complete(agg, result, checkpoint, "country_avg_value_per_year")
+    return _start_changed(agg, result, checkpoint, "country_avg_value_per_year", trigger)
 
 
-def value_range_per_country_year(stream: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
-    """Exact per-country-year integer ranges, rewritten after each micro-batch."""
+def value_range_per_country_year(stream: DataFrame, result: str, checkpoint: str, trigger: dict = ONCE) -> StreamingQuery:
+    """Exact per-country-year integer ranges, whose changed keys are written after each micro-batch."""
     agg = R.value_range_per_country_year(_records(stream))
-    return _start_complete(agg, result, checkpoint, "value_range_per_country_year")
+    return _start_changed(agg, result, checkpoint, "value_range_per_country_year", trigger)
 
 
 def _per_batch_folders(path: str, build):
@@ -139,7 +128,7 @@ def _per_batch_folders(path: str, build):
     return write
 
 
-def rejected_values(stream: DataFrame, rejects: str, checkpoint: str) -> StreamingQuery:
+def rejected_values(stream: DataFrame, rejects: str, checkpoint: str, trigger: dict = ONCE) -> StreamingQuery:
     """Lines the range report rejects for their value, appended once each."""
     from tradelens.operators.records import rejected_value_rows
 
@@ -148,12 +137,13 @@ def rejected_values(stream: DataFrame, rejects: str, checkpoint: str) -> Streami
         rows.writeStream.foreachBatch(_per_batch_folders(rejects, lambda b: b))
         .option("checkpointLocation", checkpoint)
         .queryName("rejected_values")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def clean_ingest(stream: DataFrame, typed: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+def clean_ingest(stream: DataFrame, typed: str, quarantine: str, checkpoint: str,
+                 trigger: dict = ONCE) -> StreamingQuery:
     """Validate landed lines into the typed table and the quarantine, exactly once per line.
 
     Each micro-batch is classified once (kept in memory for its two writes)
@@ -173,16 +163,17 @@ def clean_ingest(stream: DataFrame, typed: str, quarantine: str, checkpoint: str
         stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName("clean_ingest")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def lines_per_landing_day(stream: DataFrame, parts: str, checkpoint: str, old_before: str = "2000") -> StreamingQuery:
-    """Landing monitor: per (landing day, file) counts of each micro-batch.
+def lines_per_landing_day(stream: DataFrame, result: str, checkpoint: str, old_before: str = "2000",
+                          trigger: dict = ONCE) -> StreamingQuery:
+    """Landing monitor: the rows of the days that each micro-batch changed, in ``result/days``.
 
-    Each batch stores its per-(day, file) lines and old-year lines in its own
-    folder; ``landing_days`` sums them into one row per day. Late files
+    Each batch first stores its lines and old-year lines per day and file in
+    ``result/parts``; the rows of its days are summed from there. Late files
     count on the day they landed.
     """
 
@@ -200,19 +191,25 @@ def lines_per_landing_day(stream: DataFrame, parts: str, checkpoint: str, old_be
             F.sum(F.when(F.coalesce(old, F.lit(False)), 1).otherwise(0)).cast("bigint").alias("n_old_year_lines"),
         )
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = f"{result}/parts/batch_id={batch_id}"
+        build(batch).write.mode("overwrite").parquet(part)
+        stored = batch.sparkSession.read.parquet(f"{result}/parts")
+        days = batch.sparkSession.read.parquet(part).select("day").distinct()
+        changed = _sum_days(stored.join(days, "day", "left_semi"))
+        changed.write.mode("overwrite").parquet(f"{result}/days/batch_id={batch_id}")
+
     return (
-        stream.writeStream.foreachBatch(_per_batch_folders(parts, build))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName("lines_per_landing_day")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def landing_days(spark: SparkSession, parts: str) -> DataFrame:
-    """Day rows from the stored per-batch parts: files, lines and old-year lines per landing day."""
-    p = spark.read.parquet(parts)
-    per_file = p.groupBy("day", "feed_file").agg(
+def _sum_days(parts: DataFrame) -> DataFrame:
+    per_file = parts.groupBy("day", "feed_file").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_old_year_lines").alias("n_old_year_lines")
     )
     return per_file.groupBy("day").agg(
@@ -222,6 +219,11 @@ def landing_days(spark: SparkSession, parts: str) -> DataFrame:
     )
 
 
+def landing_days(spark: SparkSession, result: str) -> DataFrame:
+    """Files, lines and old-year lines per landing day, as last written by the landing monitor."""
+    return latest_rows(spark, f"{result}/days", ["day"])
+
+
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """All rows written so far by a per-batch-folder sink, without the batch column."""
     return spark.read.parquet(path).select(*columns)
