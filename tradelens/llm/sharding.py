@@ -48,7 +48,9 @@ def propagate(state: DataFrame, capacity: np.ndarray, max_rounds: int = 40) -> D
         here = F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard")
         opened = F.array(*(F.lit(bool(x)) for x in is_open))
         best = F.max(F.when(opened[F.col("shard")], here)).over(group)
-        wished = state.select("*", F.when(best > here, best["shard"]).otherwise(F.col("shard")).cast("int").alias("target"))
+        # Where no more copies can come in, those that are no more than elsewhere leave.
+        own = F.struct("n", F.when(opened[F.col("shard")], here["tie"]).otherwise(F.lit(-(1 << 63))).alias("tie"), "shard")
+        wished = state.select("*", F.when(best > own, best["shard"]).otherwise(F.col("shard")).cast("int").alias("target"))
         wished = with_running_total(wished, ["shard", "target"], "n", "before")
         flows = np.zeros((shards, shards), np.int64)
         wished = stored(wished, "wishes")
