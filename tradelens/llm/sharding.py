@@ -23,16 +23,21 @@ ROW_BYTES = 8
 
 
 def quotas(wishes: np.ndarray, load: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """How many of the wished moves (from, to) can happen at once without overfilling a shard."""
-    moves = wishes.astype(np.int64).copy()
+    """How many of the wished moves (from, to) can happen at once without overfilling a shard.
+
+    Moves between two shards that cancel out always can; others share the room
+    that there is.
+    """
+    swaps = np.minimum(wishes, wishes.T)
+    others = wishes - swaps
     while True:
-        over = load + moves.sum(0) - moves.sum(1) - capacity
+        over = load + others.sum(0) - others.sum(1) - capacity
         if not (over > 0).any():
-            return moves
+            return swaps + others
         for to in np.flatnonzero(over > 0):
-            arriving = int(moves[:, to].sum())
+            arriving = int(others[:, to].sum())
             if arriving:
-                moves[:, to] = moves[:, to] * max(0, arriving - int(over[to])) // arriving
+                others[:, to] = others[:, to] * max(0, arriving - int(over[to])) // arriving
 
 
 def propagate(state: DataFrame, capacity: np.ndarray, max_rounds: int = 40) -> DataFrame:
@@ -51,7 +56,8 @@ def propagate(state: DataFrame, capacity: np.ndarray, max_rounds: int = 40) -> D
         # Where no more copies can come in, those that are no more than elsewhere leave.
         own = F.struct("n", F.when(opened[F.col("shard")], here["tie"]).otherwise(F.lit(-(1 << 63))).alias("tie"), "shard")
         wished = state.select("*", F.when(best > own, best["shard"]).otherwise(F.col("shard")).cast("int").alias("target"))
-        wished = with_running_total(wished, ["shard", "target"], "n", "before")
+        # Small groups go first: they can stay whole, while large ones fill what is left.
+        wished = with_running_total(wished.sortWithinPartitions("n"), ["shard", "target"], "n", "before")
         flows = np.zeros((shards, shards), np.int64)
         wished = stored(wished, "wishes")
         for r in wished.groupBy("shard", "target").agg(F.sum("n")).collect():  # at most shards x shards rows
