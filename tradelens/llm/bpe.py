@@ -37,12 +37,12 @@ from tradelens.llm.tables import arrow_map, table
 #: File names are looked up in the folder that this environment variable names.
 TOKENIZER_FOLDER = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-#: Words remembered in one table by each Python worker; it keeps three, together about 300 MB.
-REMEMBERED_WORDS = 500_000
+#: Words remembered in one table by each Python worker; it keeps three, together about 150 MB.
+REMEMBERED_WORDS = 250_000
 #: White space of the Unicode standard; Python's own str.split also splits at these four.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words of several texts that are looked up together, and bytes of a piece that is merged together with others.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 400_000
 SHORT = 32
 #: The rank of a pair that no merge joins.
 NEVER = 1 << 60
