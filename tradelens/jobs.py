@@ -24,6 +24,7 @@ from tradelens.plans import models as M
 from tradelens.plans import one_scan
 from tradelens.plans import reports as R
 from tradelens.plans import revisions as V
+from tradelens.plans import totals
 from tradelens.plans.store import (
     merge_corrections_into_store,
     merge_ranges_into_store,
@@ -290,6 +291,10 @@ def unknown_commodity_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.unknown_commodity_codes(feed_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
 
 
+def repaired_commodity_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.repaired_commodity_codes(clean_records(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"))
+
+
 def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.country_spelling_variants(feed_records(spark, tables_dir))
 
@@ -368,6 +373,56 @@ def merge_landed_ranges(spark: SparkSession, tables_dir: str, store: str, since:
     return read_ranges(spark, store)
 
 
+# ------------------------------------------------- totals without repeats
+
+
+def _stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(df.sparkSession, name)
+    sinks.write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def records_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the clean feed lines, each distinct line once, not stored."""
+    return totals.records_without_repeats(feed_lines(spark, tables_dir))
+
+
+def trade_records_without_repeats(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the typed table with every delivered line once; return it as stored."""
+    return _stored(records_once(spark, tables_dir), "trade_records_without_repeats", path)
+
+
+def annual_trade_yearbook(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the corrected annual totals with all subtotals; return them as stored."""
+    yearbook = totals.annual_trade_yearbook(
+        records_once(spark, tables_dir), load_table(spark, tables_dir, "trade_revisions"), load_table(spark, tables_dir, "commodity_codes")
+    )
+    return _stored(yearbook, "annual_trade_yearbook", path)
+
+
+def trade_totals_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.trade_totals_by_vintage(
+        feed_lines(spark, tables_dir), load_table(spark, tables_dir, "trade_revisions"), load_table(spark, tables_dir, "commodity_codes")
+    )
+
+
+def reported_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.reported_totals_check(records_once(spark, tables_dir))
+
+
+def export_specialisation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.export_specialisation_index(records_once(spark, tables_dir))
+
+
+def top_commodities_per_country_year(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return totals.top_commodities_per_country_year(records_once(spark, tables_dir), load_table(spark, tables_dir, "commodity_codes"), k)
+
+
+def unit_value_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Records with an unusual price per kilogram; the priced records are stored, since finding medians reads them repeatedly."""
+    return totals.unit_value_outliers(_stored(totals.priced_records(records_once(spark, tables_dir)), "priced_records"), factor)
+
+
 # --------------------------------------------------------------- estimates
 
 

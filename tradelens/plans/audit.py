@@ -72,15 +72,15 @@ def tested_records(records: DataFrame, keep: tuple[str, ...] = ("feed_file", "by
     )
 
 
-def classified_table(records: DataFrame) -> DataFrame:
-    """Every non-header line once, with ``outcome`` 'clean' or 'quarantine'.
+def classified_table(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every non-header line once, with ``outcome`` 'clean' or 'quarantine', and the columns ``keep``.
 
     Clean lines carry the typed columns; quarantined ones carry the raw line
     and the first failing test. Written partitioned by ``outcome``, this is
     the typed table and the quarantine from a single scan, and each line is
     in exactly one of them by construction.
     """
-    tested = tested_records(records)
+    tested = tested_records(records, ("feed_file", "byte_offset", "line", "n_fields", *keep))
     clean = F.col("reason").isNull()
     lower_category = F.lower("category")
     typed = {
@@ -102,11 +102,12 @@ def classified_table(records: DataFrame) -> DataFrame:
         F.when(~clean, F.col("line")).alias("line"),
         "reason",
         F.when(clean, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+        *keep,
     )
 
 
-def typed_part(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("outcome") == "clean").select(*TYPED_COLUMN_NAMES)
+def typed_part(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return classified.where(F.col("outcome") == "clean").select(*TYPED_COLUMN_NAMES, *keep)
 
 
 def quarantine_part(classified: DataFrame) -> DataFrame:
@@ -274,6 +275,37 @@ def unknown_commodity_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def repaired_commodity_codes(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """A listed code for every clean row whose code is unknown.
+
+    A code that lost its leading zeros gets them back ('zero_padded'); otherwise
+    the only listed code with the row's description and category is taken
+    ('description'), or none ('none').
+    """
+    listed = codes.select("comm_code").distinct()
+    padded = listed.select(F.col("comm_code").alias("padded"), F.col("comm_code").alias("by_padding"))
+    described = (
+        codes.groupBy(normalize("commodity", "lower").alias("_commodity"), normalize("category", "lower").alias("_category"))
+        .agg(F.min("comm_code").alias("by_description"), F.max("comm_code").alias("largest"))
+        .where((F.col("by_description") == F.col("largest")) & (F.col("_commodity") != ""))
+        .drop("largest")
+    )
+    short = F.when(F.col("comm_code").rlike(r"\A[0-9]{1,5}\z"), F.lpad("comm_code", 6, "0"))
+    unknown = clean.join(listed, "comm_code", "left_anti").select(
+        "feed_file", "byte_offset", "comm_code", short.alias("padded"),
+        F.lower("commodity").alias("_commodity"), F.col("category").alias("_category"),
+    )
+    method = (
+        F.when(F.col("by_padding").isNotNull(), "zero_padded")
+        .when(F.col("by_description").isNotNull(), "description")
+        .otherwise("none")
+    )
+    return unknown.join(padded, "padded", "left").join(described, ["_commodity", "_category"], "left").select(
+        "feed_file", "byte_offset", "comm_code",
+        F.coalesce("by_padding", "by_description").alias("repaired_code"), method.alias("method"),
+    )
+
+
 def country_spelling_variants(records: DataFrame) -> DataFrame:
     """Raw country spellings behind each normalised (stripped, upper-cased) key."""
     kept = records.where(width_at_least(1) & (strip("country") != F.lit("")))

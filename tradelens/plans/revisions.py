@@ -37,7 +37,8 @@ def latest_revision_per_record(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _match_key(df: DataFrame) -> list:
+def match_key(df: DataFrame) -> list:
+    """The columns ``MATCH`` by which corrections and trade rows meet."""
     return [
         F.lower(F.col("country")).alias("_k_country"),
         F.col("year").cast("int").alias("_k_year"),
@@ -63,8 +64,8 @@ def apply_trade_revisions(base: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     if "revision_id" not in base.columns:
         base = base.withColumn("revision_id", F.lit(None).cast("bigint"))
-    keyed_base = base.select(*MERGED_COLUMNS, *_match_key(base))
-    keys = corrections.select(*_match_key(corrections)).distinct()
+    keyed_base = base.select(*MERGED_COLUMNS, *match_key(base))
+    keys = corrections.select(*match_key(corrections)).distinct()
     kept = keyed_base.join(keys, MATCH, "left_anti").select(*MERGED_COLUMNS)
     inserted = corrections.where(~F.col("withdrawn")).select(
         F.lit(None).cast("string").alias("feed_file"),
