@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,6 +35,19 @@ def _decoded_path(uri):
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def _lines_of(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    root_path = _root_path(root) + "/"
+    raw = (
+        reader.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(root)
+        .select(F.col("value").alias("line"), _decoded_path(F.col("_metadata.file_path")).alias("path"))
+    )
+    path = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.when(path.startswith(root_path), F.substr(path, F.lit(len(root_path) + 1)))
+    return raw.select(F.coalesce(relative, F.substring_index(path, "/", -1)).alias("feed_file"), F.col("line"))
+
+
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines under a landing folder: ``feed_file`` (relative path) and ``line``.
 
@@ -44,13 +58,14 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     headers, repeats and any byte of a line other than ``\\n`` are kept
     exactly.
     """
-    root_path = _root_path(root) + "/"
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(root)
-        .select(F.col("value").alias("line"), _decoded_path(F.col("_metadata.file_path")).alias("path"))
-    )
-    path = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    relative = F.when(path.startswith(root_path), F.substr(path, F.lit(len(root_path) + 1)))
-    return raw.select(F.coalesce(relative, F.substring_index(path, "/", -1)).alias("feed_file"), F.col("line"))
+    return _lines_of(spark.read, root)
+
+
+def stream_feed_lines(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """``read_feed_lines`` as a stream: takes up the files under ``root`` as they land.
+
+    A file must appear whole (written elsewhere, then moved in). Its time stamp
+    does not matter: by default Spark passes over files a week older than the newest.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
+    return _lines_of(reader, root)

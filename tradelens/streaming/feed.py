@@ -128,6 +128,21 @@ def _per_batch_folders(path: str, build):
     return write
 
 
+def landed_lines(stream: DataFrame, table: str, checkpoint: str, trigger: dict = ONCE) -> StreamingQuery:
+    """Append the lines of landed text files (see ``stream_feed_lines``) to a stored table, once each.
+
+    The table keeps a log of complete batches, so Spark jobs can read or follow it at any time.
+    """
+    return (
+        stream.writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .queryName("landed_lines")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def rejected_values(stream: DataFrame, rejects: str, checkpoint: str, trigger: dict = ONCE) -> StreamingQuery:
     """Lines the range report rejects for their value, appended once each."""
     from tradelens.operators.records import rejected_value_rows
