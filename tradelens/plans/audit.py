@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import integer_value
+from tradelens.functions.numbers import integer_value, real_value
 from tradelens.functions.text import normalize, strip
 from tradelens.operators.records import (
     HEADER_PREFIX,
@@ -239,18 +239,20 @@ def report_totals_reconciliation(lines: DataFrame) -> DataFrame:
 
 def mean_within_range_check(records: DataFrame, country: str = R.DEFAULT_COUNTRY) -> DataFrame:
     """One country's mean per year beside its exact range; flags means outside the range."""
-    means = R.country_avg_value_per_year(records, country)
-    ranges = R.value_range_per_country_year(records).where(
-        F.col("country") == normalize(F.lit(country), "upper")
-    ).select("year", "min_value", "max_value")
-    j = means.join(ranges, "year", "full_outer")
+    averaged = R.accepts_country_mean(country)
+    ranged = R.accepts_value_range() & (normalize("country", "upper") == normalize(F.lit(country), "upper"))
+    value = F.when(ranged, integer_value("value_text"))
+    years = records.where(averaged | ranged).groupBy(strip("year").alias("year")).agg(
+        F.avg(F.when(averaged, real_value("value_text"))).alias("avg_value"),
+        F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+    )
     avg = F.col("avg_value")
     within = (
         F.when(avg.isNull() | F.col("min_value").isNull(), F.lit(None).cast("boolean"))
         .when(F.isnan(avg), F.lit(False))
         .otherwise((F.col("min_value") <= avg) & (avg <= F.col("max_value")))
     )
-    return j.select("year", "avg_value", "min_value", "max_value", within.alias("within"))
+    return years.withColumn("within", within)
 
 
 def unknown_commodity_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
