@@ -193,9 +193,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     found = stored(near_duplicate_classes(docs), "duplicate-classes")
     kept = found.where(F.col("class_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    texts = docs.withColumn("_text", F.md5("text"))
-    rows = texts.join(kept, texts["doc_id"].eqNullSafe(kept["_id"]) & texts["_text"].eqNullSafe(kept["_key"]), "left_semi")
-    return rows.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & F.md5(docs["text"]).eqNullSafe(kept["_key"]), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
