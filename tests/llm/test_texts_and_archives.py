@@ -64,6 +64,30 @@ def test_language_by_text_declaration_and_host(spark):
     assert language.identify_languages(docs.limit(0), "lang", "source").count() == 0
 
 
+def test_texts_in_no_known_language(spark):
+    rng = random.Random(7)
+    # Twice as much English as anything else, and least French.
+    known = [(i, sentence(rng, lang), lang, "a.org") for i, lang in enumerate(["en"] * 80 + ["de"] * 40 + ["es"] * 40 + ["fr"] * 10)]
+    foreign = [
+        "Сегодня утром мы пошли на рынок и купили свежий хлеб для всей семьи.",
+        "Dzisiaj rano poszliśmy na targ i kupiliśmy świeży chleb oraz jabłka.",
+        "Tänään aamulla menimme torille ja ostimme tuoretta leipää ja omenoita.",
+        "今朝、私たちは市場に行き、新鮮なパンと牛乳とりんごを買いました。",
+        "Bu sabah pazara gittik ve bütün aile için taze ekmek ve süt aldık.",
+        *("".join(rng.choice("abcdefghijklmnopqrstuvwxyz  ") for _ in range(80)) for _ in range(5)),
+    ]
+    rows = known + [(1000 + i, t, None, "a.org") for i, t in enumerate(foreign)]
+    rows += [(2000, "ok", "ru-RU", None), (2001, "ok", "en-GB", None), (2002, sentence(rng), "est", None), (2003, sentence(rng), "und", None)]
+    rows += [(2004, "the house and the water " + "7b64b2440cde2e3b0 " * 9, "en", None)]  # a made-up key
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in language.identify_languages(docs, "lang", "source").collect()}
+    assert all(got[i].language == lang and got[i].kept for i, _, lang, _ in known)
+    assert all(got[1000 + i].language == language.OTHER and not got[1000 + i].kept for i in range(len(foreign)))
+    assert not got[2000].kept  # hardly any text: the declaration decides
+    assert got[2001].language == "en" and got[2001].kept
+    assert all(got[i].language == "en" and got[i].kept for i in (2002, 2003, 2004))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     insults = ["blorf", "snarg", "gruntle"]
