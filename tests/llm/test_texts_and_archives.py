@@ -120,6 +120,19 @@ def test_lines_that_many_documents_of_a_host_share(spark):
     assert got[300].base_failed and got[301].base_failed and got[302].base_failed and got[302].n_words == 2
 
 
+def test_limit_of_shared_lines_follows_the_size_of_the_host(spark):
+    rng = random.Random(10)
+    menu = "home about contact page of this site and more of it here"
+    rows = []
+    for host, size, share in (("small", 40, 0.2), ("large", 4000, 0.2), ("rare small", 40, 0.1), ("rare large", 4000, 0.04)):
+        for i in range(size):
+            shared = i < share * size
+            rows.append((len(rows), f"{menu}\nid {rng.random()}" if shared else sentence(rng, n=20), host, shared))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shared boolean")
+    got = {r.doc_id: r.kept for r in line_frequency.judge_documents(docs).collect()}
+    assert all(got[i] == host.startswith("rare") for i, _, host, shared in rows if shared)
+
+
 def test_repeated_windows():
     words = b"a b c d e x a b c d e y".split()
     assert line_frequency.repeated_words(words) == 10

@@ -2,7 +2,7 @@
 
 A line that many documents of one host share is boilerplate. Lines are
 normalised and hashed, each hash's distinct documents are counted per host, and
-lines above the limit no longer count as text. A document of which too little
+lines above a share of the host's documents no longer count as text. A document of which too little
 is left is rejected. Copies of one text count as one document, so that being
 copied does not make a text boilerplate.
 """
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.tables import arrow_map, stored, table
 
-#: Documents of one host that may share a line.
-MAX_DOCUMENTS = 100
+#: Share of a host's distinct documents that may have a line in common.
+MAX_SHARE = 0.05
+#: Documents that may share a line on a host of any size; fewer are no sign of boilerplate.
+MAX_DOCUMENTS = 4
 #: Share of a document's words that must be left without such lines.
 MIN_LEFT = 0.2
 MIN_WORDS = 10
@@ -75,12 +77,14 @@ def line_statistics(text: str | None) -> tuple[tuple[int, ...], list[int], list[
     return counts, list(lines), list(lines.values())
 
 
-def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE) -> DataFrame:
     """Judge every document by its own text and by the lines it shares with others of its host.
 
     Returns one row per row of ``docs``: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept and text_key (MD5 of the
     text). Null texts have no words and fail; documents without host share one.
+    A line is boilerplate if more than ``max_documents`` distinct documents of
+    the host have it, and more than ``max_share`` of them.
     """
     source = docs.select("doc_id", F.md5("text").alias("text_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -96,7 +100,9 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
 
     once = found.groupBy("host", "text_key").agg(F.min("row").alias("row"))
     lines = found.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    frequent = lines.join(once.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
+    frequent = lines.join(once.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    sizes = once.groupBy("host").agg(F.count("*").alias("documents"))
+    frequent = frequent.join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "line")
     lost = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
