@@ -133,6 +133,16 @@ def test_limit_of_shared_lines_follows_the_size_of_the_host(spark):
     assert all(got[i] == host.startswith("rare") for i, _, host, shared in rows if shared)
 
 
+def test_texts_without_shared_lines(spark):
+    rng = random.Random(12)
+    own = [f"{sentence(rng)}\n\n{sentence(rng)}" for _ in range(20)]
+    rows = [(i, f"Home  page {i}\n{t}\nhome page 5", "a") for i, t in enumerate(own)] + [(100, None, "a"), (101, "Home page 1\nx", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_frequency.judge_documents(docs, with_text=True).collect()}
+    # The number of a page has one digit or two; both forms are on at least ten pages.
+    assert got == dict(enumerate(own)) | {100: None, 101: "Home page 1\nx"}
+
+
 def test_repeated_windows():
     words = b"a b c d e x a b c d e y".split()
     assert line_frequency.repeated_words(words) == 10

@@ -57,6 +57,23 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
+def normal_lines(text: str) -> list[list[bytes]]:
+    """The words of every line, in lower case and with 0 for each digit."""
+    return [line.split() for line in text.lower().encode().translate(DIGITS_AS_ZERO).split(b"\n")]
+
+
+def line_hash(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
+
+
+def without_lines(text: str | None, hashes: list[int] | None) -> str | None:
+    """``text`` without the lines that have one of these hashes."""
+    if not text or not hashes:
+        return text
+    gone = set(hashes)
+    return "\n".join(line for line, words in zip(text.split("\n"), normal_lines(text), strict=True) if not words or line_hash(words) not in gone)
+
+
 def line_statistics(text: str | None) -> tuple[tuple[int, ...], list[int], list[int]]:
     """Counts of one text, and the hashes and word counts of its distinct normalised lines."""
     text = text or ""
@@ -71,31 +88,33 @@ def line_statistics(text: str | None) -> tuple[tuple[int, ...], list[int], list[
         repeated_words(words),
     )
     lines = Counter()
-    for line in text.lower().encode().translate(DIGITS_AS_ZERO).split(b"\n"):
-        if parts := line.split():
-            lines[xxhash.xxh3_64_intdigest(b" ".join(parts)) - (1 << 63)] += len(parts)
+    for parts in normal_lines(text):
+        if parts:
+            lines[line_hash(parts)] += len(parts)
     return counts, list(lines), list(lines.values())
 
 
-def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE, with_text: bool = False) -> DataFrame:
     """Judge every document by its own text and by the lines it shares with others of its host.
 
     Returns one row per row of ``docs``: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept and text_key (MD5 of the
     text). Null texts have no words and fail; documents without host share one.
     A line is boilerplate if more than ``max_documents`` distinct documents of
-    the host have it, and more than ``max_share`` of them.
+    the host have it, and more than ``max_share`` of them. ``with_text`` adds
+    the column text: each text without such lines.
     """
     source = docs.select("doc_id", F.md5("text").alias("text_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = ["text"] if with_text else []
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, hashes, sizes = zip(*(line_statistics(t.as_py()) for t in batch.column(3)), strict=True)
         columns = [pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]
-        return pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), *columns, pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))], names=["doc_id", "text_key", "host", *names, "lines", "line_words"])
+        return pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), *columns, pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32())), *([batch.column(3)] if with_text else [])], names=["doc_id", "text_key", "host", *names, "lines", "line_words", *texts])
 
-    found = arrow_map(source, run, f"doc_id {kind}, text_key string, host string, {', '.join(f'{n} long' for n in names)}, lines array<long>, line_words array<int>")
+    found = arrow_map(source, run, f"doc_id {kind}, text_key string, host string, {', '.join(f'{n} long' for n in names)}, lines array<long>, line_words array<int>{', text string' * with_text}")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "line-statistics")
 
     once = found.groupBy("host", "text_key").agg(F.min("row").alias("row"))
@@ -103,10 +122,20 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
     frequent = lines.join(once.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
     sizes = once.groupBy("host").agg(F.count("*").alias("documents"))
     frequent = frequent.join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "line")
-    lost = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"))
+    lost = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"), *([F.collect_list("line").alias("gone")] if with_text else []))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    return found.drop("lines", "line_words").join(lost, "row", "left").select("doc_id", *names, failed.alias("base_failed"), (~failed & (left >= min_left * F.col("n_words"))).alias("kept"), "text_key")
+    more = ["text", "gone"] if with_text else []
+    judged = found.drop("lines", "line_words").join(lost, "row", "left").select("doc_id", *names, failed.alias("base_failed"), (~failed & (left >= min_left * F.col("n_words"))).alias("kept"), "text_key", *more)
+    if not with_text:
+        return judged
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        *columns, text, gone = batch.columns
+        left = pa.array(map(without_lines, text.to_pylist(), gone.to_pylist()), pa.string())
+        return pa.RecordBatch.from_arrays([*columns, left], names=batch.schema.names[:-1])
+
+    return arrow_map(judged, cut, judged.drop("gone").schema)
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
