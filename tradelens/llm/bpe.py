@@ -3,10 +3,11 @@
 The tokenizer file's merge list decides how far to the right of a position the
 text can still change the tokens at it: a merge can only be prevented by an
 earlier merge that overlaps its right end, which in turn only an even earlier
-one can prevent. The longest such chain gives the *sufficient lookahead*. The
-encoder holds a window of a few times that length, emits the tokens that the
-unread text can no longer change, and moves on, so its memory does not grow
-with the text. Decoding is a state machine that takes ids one after another
+one can prevent. The longest such chain gives the *sufficient lookahead*. In a
+piece longer than a few times that length, the encoder merges one window of it
+after another and emits the tokens that the bytes behind can no longer change.
+Shorter pieces are merged whole. The words and ids of a text are held at once,
+so memory grows with the longest text. Decoding is a state machine that takes ids one after another
 and holds back at most the bytes of one unfinished character.
 
 Nothing crosses white space, so whole words are encoded once and remembered in
