@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelens.llm import bpe, language, line_frequency, ngram_join, packing, quality, sharding, toxicity
+from tradelens.llm import bpe, fill_in_middle, language, line_dedup, line_frequency, ngram_join, packing, quality, resampling, sharding, toxicity
 
 LONG = "the house and the water of that light " * 20_000
 CLASHING = ["_text", "_id", "_key", "text_key", "score", "predicted", "label", "same", "id", "n", "size", "shard", "nth", "group", "row", "host", "lines", "length", "piece", "words", "kept", "language", "class_id", "fold"]
@@ -36,6 +36,9 @@ OPERATORS = {
     "language": lambda docs, labels: language.identify_languages(docs, "lang", "source"),
     "toxicity": toxicity.score_toxicity,
     "near-duplicates": lambda docs, labels: ngram_join.near_duplicate_classes(docs),
+    "line deduplication": lambda docs, labels: line_dedup.without_repeated_lines(docs),
+    "importance resampling": lambda docs, labels: resampling.resample(docs, docs),
+    "fill in the middle": lambda docs, labels: fill_in_middle.taken_apart(fill_in_middle.fill_in_middle(docs)),
     "token digests": lambda docs, labels: bpe.round_trip_digests(docs),
 }
 
