@@ -21,7 +21,7 @@ from tradelens.operators import records as P
 from tradelens.plans import audit as Q
 from tradelens.plans import estimates as E
 from tradelens.plans import models as M
-from tradelens.plans import one_scan
+from tradelens.plans import audit_sample, breaks, complexity, one_scan, overlaps, prices
 from tradelens.plans import reports as R
 from tradelens.plans import revisions as V
 from tradelens.plans import totals
@@ -144,10 +144,15 @@ def _report(spark: SparkSession, tables_dir: str, name: str, path: str | None, *
     ``path`` is the report's folder and must not exist; by default it is a new one.
     """
     path = path or new_run_dir(spark, name)
+    sinks.refuse_existing(spark, path)
     result = R.run_report(feed_records(spark, tables_dir), name, **options).checkpoint()
+    _write_report(result, name, path)
+    return result
+
+
+def _write_report(result: DataFrame, name: str, path: str) -> None:
     layout = R.report_layout(name)
     sinks.write_report_text(result.withColumn("text", layout.text), path, layout.keys)
-    return result
 
 
 def country_transaction_count(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -185,8 +190,13 @@ def country_flow_avg_value_per_year(spark: SparkSession, tables_dir: str, path:
 def value_range_per_country_year(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The range report; the lines it rejects for their value go to the table ``<path>-rejects``."""
     path = path or new_run_dir(spark, "value_range_per_country_year")
-    sinks.write_table(_rejected_values(spark, tables_dir), f"{path}-rejects")
-    return _report(spark, tables_dir, "value_range_per_country_year", path)
+    sinks.refuse_existing(spark, path, f"{path}-rejects")
+    found = R.value_ranges_with_rejects(feed_records(spark, tables_dir)).checkpoint()
+    result = found.where("rejected is null").drop("rejected")
+    rejects = found.where("rejected is not null").select(*(f"rejected.{c}" for c in (*LINE_ID, "line", "value_text")))
+    sinks.write_table(rejects, f"{path}-rejects")
+    _write_report(result, "value_range_per_country_year", path)
+    return result
 
 
 def all_reports_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,6 +433,41 @@ def unit_value_outliers(spark: SparkSession, tables_dir: str, factor: float = 10
     return totals.unit_value_outliers(_stored(totals.priced_records(records_once(spark, tables_dir)), "priced_records"), factor)
 
 
+def _stored_records_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stored(records_once(spark, tables_dir), "records_once")
+
+
+def export_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.export_price_index(records_once(spark, tables_dir))
+
+
+def estimated_net_weights(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write every record with a net weight, reported or estimated; return the table as stored."""
+    return _stored(prices.estimated_net_weights(_stored_records_once(spark, tables_dir)), "estimated_net_weights", path)
+
+
+def economic_complexity_ranking(spark: SparkSession, tables_dir: str, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    sinks.checkpoint_dir(spark)
+    return complexity.economic_complexity_ranking(records_once(spark, tables_dir), first_year, last_year)
+
+
+def reporting_breaks(spark: SparkSession, tables_dir: str, penalty: float = 1.0) -> DataFrame:
+    return breaks.reporting_breaks(annual_trade_yearbook(spark, tables_dir), penalty)
+
+
+def value_weighted_audit_sample(spark: SparkSession, tables_dir: str, n: int = 30, seed: int = 7) -> DataFrame:
+    return audit_sample.value_weighted_audit_sample(_stored_records_once(spark, tables_dir), n, seed)
+
+
+def overlapping_files(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
+    return overlaps.overlapping_files(feed_lines(spark, tables_dir), min_share)
+
+
+def correction_in_force_at_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed = Q.typed_part(Q.classified_table(feed_records(spark, tables_dir), ("landed_at",)), ("landed_at",))
+    return V.correction_in_force_at_landing(landed, load_table(spark, tables_dir, "trade_revisions"), load_table(spark, tables_dir, "feed_files"))
+
+
 # --------------------------------------------------------------- estimates
 
 

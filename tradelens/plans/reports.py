@@ -170,6 +170,24 @@ def value_range_per_country_year(records: DataFrame) -> DataFrame:
     )
 
 
+def value_ranges_with_rejects(records: DataFrame) -> DataFrame:
+    """The range report and the lines it rejects for their value, from one pass over the records.
+
+    One row per country and year with a null ``rejected``, and one per rejected
+    line with its feed_file, byte_offset, line and value_text in ``rejected``.
+    """
+    value = integer_value("value_text")
+    # The number keeps equal lines apart.
+    line = F.struct("feed_file", "byte_offset", "line", "value_text", F.monotonically_increasing_id().alias("number"))
+    tested = records.where(range_report_candidate()).select(
+        F.when(value.isNotNull(), normalize("country", "upper")).alias("country"),
+        F.when(value.isNotNull(), F.col("year")).alias("year"),
+        value.alias("trade_value"),
+        F.when(value.isNull(), line).alias("rejected"),
+    )
+    return min_max_by(tested, ["country", "year", "rejected"], ignore_nan=False)
+
+
 # ------------------------------------------------------------------ rendering
 
 

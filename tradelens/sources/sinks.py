@@ -16,6 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail if one of the output folders exists, before a job reads or writes anything."""
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            raise FileExistsError(f"{path} exists already")
+
+
 def write_report_text(df: DataFrame, path: str, keys: Sequence[str], text: str = "text",
                       single_file: bool = True, mode: str = "errorifexists") -> None:
     """Write ``text`` in ascending byte order of ``keys``, without header.
