@@ -10,9 +10,11 @@ whether their keys are broadcast or joined by shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.sources.sinks import checkpoint_dir
+
 RECORD_KEY = ["country", "year", "comm_code", "flow"]
 
 
@@ -80,6 +82,33 @@ def apply_trade_revisions(base: DataFrame, corrections: DataFrame) -> DataFrame:
     return kept.unionByName(inserted)
 
 
+def correction_in_force_at_landing(records: DataFrame, revisions: DataFrame, files: DataFrame) -> DataFrame:
+    """For each typed row (with ``landed_at``), the latest correction issued by the time it landed.
+
+    Rows without one are left out. Corrections and landing times of a record are
+    sorted together once, and each landing takes the last correction before it.
+    Only distinct landing times take part, so repeated rows cost nothing there.
+    """
+    checkpoint_dir(records.sparkSession)
+    messages = revisions.select(*match_key(revisions), F.struct("revised_at", "revision_id", "trade_usd").alias("message"))
+    columns = ["feed_file", "byte_offset", "trade_usd", "landed_at"]
+    keyed = records.select(*columns, *match_key(records))
+    rows = keyed.join(messages.select(*MATCH).distinct(), MATCH, "left_semi").checkpoint()
+
+    landings = rows.select(*MATCH, "landed_at").distinct()
+    times = landings.unionByName(messages.withColumn("landed_at", F.col("message.revised_at")), allowMissingColumns=True)
+    in_order = Window.partitionBy(*MATCH).orderBy("landed_at", F.col("message").isNull(), "message.revision_id")
+    known = times.withColumn("known", F.last("message", ignorenulls=True).over(in_order)).where("message is null and known is not null")
+
+    senders = files.groupBy("feed_file").agg(F.max("sender").alias("sender"))
+    found = rows.join(known.drop("message"), [*MATCH, "landed_at"]).join(senders, "feed_file", "left")
+    revised = F.col("known.trade_usd")
+    status = F.when(revised.isNull(), "withdrawn").when(revised == F.col("trade_usd"), "agrees").otherwise("differs")
+    return found.select(
+        "feed_file", "byte_offset", "sender", "trade_usd", "known.revision_id", "known.revised_at", revised.alias("revised_usd"), status.alias("status")
+    )
+
+
 def merge_value_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge new per-country-year ranges into stored ones.
 

@@ -30,7 +30,8 @@ def records_without_repeats(lines: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     the smallest file name and offset. ``keep`` can add its ``landed_at``.
     """
     data = drop_header_lines(lines).where(F.col("line") != F.lit(""))
-    once = data.groupBy("line").agg(
+    # Spark sorts by the keys here; a number in front makes that cheaper than comparing texts.
+    once = data.groupBy(F.xxhash64("line").alias("hash"), "line").agg(
         F.min(F.struct("landed_at", "feed_file", "byte_offset")).alias("first"),
         F.count(F.lit(1)).alias("n_copies"),
     )
@@ -38,19 +39,24 @@ def records_without_repeats(lines: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     return typed_part(classified_table(split_records(once.select("line", "first.*", "n_copies")), keep), keep)
 
 
-def _exact_sum(column: str) -> Column:
+def exact_sum(column: str) -> Column:
     return F.sum(F.col(column).cast(EXACT)).cast(EXACT)
 
 
-def _is_detail() -> Column:
+def is_detail() -> Column:
+    """Not a reported total of all commodities."""
     return F.coalesce(F.col("category") != F.lit(REPORTED_TOTAL), F.lit(True))
 
 
+def usable_weight() -> Column:
+    return (F.col("weight_kg") > 0) & (F.col("weight_kg") < float("inf"))
+
+
 def _with_listed_category(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Records with the category that the code list gives their code ('' if none), without reported totals."""
     listed = codes.select("comm_code", "category").dropDuplicates(["comm_code"])
     joined = records.join(listed, "comm_code", "left").withColumn("category", F.coalesce("category", F.lit("")))
-    return joined.where(_is_detail())
+    return joined.where(is_detail())
 
 
 def annual_trade_yearbook(records: DataFrame, revisions: DataFrame, codes: DataFrame) -> DataFrame:
@@ -62,11 +68,11 @@ def annual_trade_yearbook(records: DataFrame, revisions: DataFrame, codes: DataF
     corrected = apply_trade_revisions(records, latest_revision_per_record(revisions))
     finest = _with_listed_category(corrected, codes).groupBy(
         "year", F.upper("country").alias("country"), "category", "flow"
-    ).agg(F.count(F.lit(1)).alias("n"), _exact_sum("trade_usd").alias("usd"))
+    ).agg(F.count(F.lit(1)).alias("n"), exact_sum("trade_usd").alias("usd"))
     year, *parts = (F.col(c) for c in ("year", "country", "category", "flow"))
     levels = [[year, *(p for i, p in enumerate(parts) if level >> i & 1)] for level in range(8)]
     return finest.groupingSets(levels, year, *parts).agg(
-        F.sum("n").alias("n_records"), _exact_sum("usd").alias("total_usd")
+        F.sum("n").alias("n_records"), exact_sum("usd").alias("total_usd")
     )
 
 
@@ -86,7 +92,7 @@ def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataF
     """
     records = records_without_repeats(lines, keep=("landed_at",))
     landed = records.groupBy(*match_key(records), _month("landed_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), _exact_sum("trade_usd").alias("usd")
+        F.count(F.lit(1)).alias("n"), exact_sum("trade_usd").alias("usd")
     )
     corrected = revisions.groupBy(*match_key(revisions)).agg(F.min(_month("revised_at")).alias("corrected"))
     # A line that lands in the month of its first correction, or later, never counts.
@@ -109,7 +115,7 @@ def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataF
     )
 
     changes = _with_listed_category(arrivals.unionByName(replaced).unionByName(corrections), codes)
-    monthly = changes.groupBy("year", "month").agg(F.sum("n").alias("n"), _exact_sum("usd").alias("usd"))
+    monthly = changes.groupBy("year", "month").agg(F.sum("n").alias("n"), exact_sum("usd").alias("usd"))
     by_month = Window.partitionBy("year").orderBy("month")
     last = lines.select(_month("landed_at").alias("month")).union(revisions.select(_month("revised_at"))).agg(F.max("month"))
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last.scalar())
@@ -123,7 +129,7 @@ def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataF
 
 def reported_totals_check(records: DataFrame) -> DataFrame:
     """The totals that countries report per year and flow beside the sum of their records."""
-    total = ~_is_detail()
+    total = ~is_detail()
     value = F.col("trade_usd")
     sums = records.groupBy(F.upper("country").alias("country"), "year", "flow").agg(
         F.count_if(total).alias("n_totals"),
@@ -142,27 +148,36 @@ def reported_totals_check(records: DataFrame) -> DataFrame:
     return sums.withColumn("status", status)
 
 
-def export_specialisation_index(records: DataFrame) -> DataFrame:
-    """A category's share of each country's exports, relative to its share of all countries' exports."""
-    exports = records.where((F.col("flow") == "EXPORT") & (F.col("trade_usd") > 0) & F.col("category").isNotNull() & _is_detail())
-    sums = exports.groupBy("year", F.upper("country").alias("country"), "category").agg(_exact_sum("trade_usd").alias("export_usd"))
+def category_exports(records: DataFrame, *keys: str) -> DataFrame:
+    """Exact export value per country and category, and per value of further keys."""
+    exports = records.where((F.col("flow") == "EXPORT") & (F.col("trade_usd") > 0) & F.col("category").isNotNull() & is_detail())
+    return exports.groupBy(*keys, F.upper("country").alias("country"), "category").agg(exact_sum("trade_usd").alias("export_usd"))
+
 
-    def total(*keys: str) -> Column:
-        return F.sum("export_usd").over(Window.partitionBy(*keys)).cast("double")
+def specialisation(exports: DataFrame, *keys: str) -> DataFrame:
+    """Add a category's share of each country's exports, of all exports, and how they relate."""
 
-    shares = sums.select(
+    def total(*by: str) -> Column:
+        return F.sum("export_usd").over(Window.partitionBy(*keys, *by)).cast("double")
+
+    shares = exports.select(
         "*",
-        (F.col("export_usd").cast("double") / total("year", "country")).alias("country_share"),
-        (total("year", "category") / total("year")).alias("world_share"),
+        (F.col("export_usd").cast("double") / total("country")).alias("country_share"),
+        (total("category") / total()).alias("world_share"),
     )
     return shares.withColumn("specialisation", F.col("country_share") / F.col("world_share"))
 
 
+def export_specialisation_index(records: DataFrame) -> DataFrame:
+    """A category's share of each country's exports, relative to its share of all countries' exports."""
+    return specialisation(category_exports(records, "year"), "year")
+
+
 def top_commodities_per_country_year(records: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most valuable commodities of every country, year and flow; equal totals go by code."""
     group = ["country", "year", "flow"]
-    sums = records.where(_is_detail()).groupBy(F.upper("country").alias("country"), "year", "flow", "comm_code").agg(
-        _exact_sum("trade_usd").alias("total_usd")
+    sums = records.where(is_detail()).groupBy(F.upper("country").alias("country"), "year", "flow", "comm_code").agg(
+        exact_sum("trade_usd").alias("total_usd")
     )
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("total_usd"), "comm_code"))
     top = sums.withColumn("position", place).where(F.col("position") <= k)
@@ -200,8 +215,7 @@ def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 def priced_records(records: DataFrame) -> DataFrame:
     """Records with a price per kilogram, ``unit_value``; reported totals have none."""
     weight = F.col("weight_kg")
-    weighed = (weight > 0) & (weight < float("inf"))
-    return records.where((F.col("trade_usd") > 0) & weighed & _is_detail()).select(
+    return records.where((F.col("trade_usd") > 0) & usable_weight() & is_detail()).select(
         "feed_file", "byte_offset", "comm_code", "trade_usd", "weight_kg", (F.col("trade_usd") / weight).alias("unit_value")
     )
 

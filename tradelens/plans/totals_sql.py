@@ -4,7 +4,7 @@ named after the tables."""
 from tradelens.operators.records_sql import STRIP
 from tradelens.plans.audit_sql import CLASSIFIED_SQL
 
-_ONCE = CLASSIFIED_SQL + """, delivered AS (
+ONCE_SQL = CLASSIFIED_SQL + """, delivered AS (
   SELECT c.*, t.line, t.landed_at,
     row_number() OVER (PARTITION BY t.line ORDER BY t.landed_at, t.feed_file, t.byte_offset) AS delivery,
     count(*) OVER (PARTITION BY t.line) AS n_copies
@@ -12,9 +12,9 @@ _ONCE = CLASSIFIED_SQL + """, delivered AS (
 ), once AS (SELECT * FROM delivered WHERE delivery = 1)
 """
 
-TRADE_RECORDS_WITHOUT_REPEATS_SQL = _ONCE + "SELECT * EXCLUDE (line, landed_at, delivery) FROM once"
+TRADE_RECORDS_WITHOUT_REPEATS_SQL = ONCE_SQL + "SELECT * EXCLUDE (line, landed_at, delivery) FROM once"
 
-ANNUAL_TRADE_YEARBOOK_SQL = _ONCE + """, ranked AS (
+ANNUAL_TRADE_YEARBOOK_SQL = ONCE_SQL + """, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY country, year, comm_code, flow ORDER BY revised_at DESC, revision_id DESC) AS rn
   FROM (SELECT DISTINCT * FROM trade_revisions)
 ), latest AS (SELECT * FROM ranked WHERE rn = 1), corrected AS (
@@ -31,7 +31,10 @@ FROM listed WHERE category <> 'all_commodities'
 GROUP BY GROUPING SETS ((year), (year, country), (year, category), (year, flow), (year, country, category),
   (year, country, flow), (year, category, flow), (year, country, category, flow))"""
 
-TRADE_TOTALS_BY_VINTAGE_SQL = _ONCE + """, times AS (
+CORRECTED_TOTALS_PER_YEAR_SQL = f"""SELECT year, n_records, total_usd FROM ({ANNUAL_TRADE_YEARBOOK_SQL})
+WHERE country IS NULL AND category IS NULL AND flow IS NULL"""
+
+TRADE_TOTALS_BY_VINTAGE_SQL = ONCE_SQL + """, times AS (
   SELECT landed_at AT TIME ZONE 'UTC' AS t FROM trade_feed UNION ALL SELECT revised_at AT TIME ZONE 'UTC' FROM trade_revisions
 ), vintages AS (
   SELECT CAST(unnest(generate_series(date_trunc('month', min(t)), date_trunc('month', max(t)), INTERVAL 1 MONTH)) AS DATE) AS vintage
@@ -54,7 +57,7 @@ FROM corrected c LEFT JOIN commodity_codes k ON k.comm_code = c.comm_code
 WHERE coalesce(k.category, '') <> 'all_commodities'
 GROUP BY vintage, year"""
 
-REPORTED_TOTALS_CHECK_SQL = _ONCE + """, sums AS (
+REPORTED_TOTALS_CHECK_SQL = ONCE_SQL + """, sums AS (
   SELECT upper(country) AS country, year, flow,
     count(*) FILTER (WHERE category = 'all_commodities') AS n_totals,
     count(*) FILTER (WHERE category IS DISTINCT FROM 'all_commodities') AS n_details,
@@ -67,7 +70,7 @@ SELECT *, CASE WHEN n_totals = 0 THEN 'no_total' WHEN n_details = 0 THEN 'no_det
   WHEN details_usd < lowest_total THEN 'below' WHEN details_usd > highest_total THEN 'above' ELSE 'within' END AS status
 FROM sums"""
 
-EXPORT_SPECIALISATION_INDEX_SQL = _ONCE + """, sums AS (
+EXPORT_SPECIALISATION_INDEX_SQL = ONCE_SQL + """, sums AS (
   SELECT year, upper(country) AS country, category, CAST(sum(trade_usd) AS DECIMAL(38,0)) AS export_usd
   FROM once WHERE flow = 'EXPORT' AND trade_usd > 0 AND category <> 'all_commodities' GROUP BY ALL
 ), shares AS (
@@ -77,7 +80,7 @@ EXPORT_SPECIALISATION_INDEX_SQL = _ONCE + """, sums AS (
 )
 SELECT *, country_share / world_share AS specialisation FROM shares"""
 
-TOP_COMMODITIES_PER_COUNTRY_YEAR_SQL = _ONCE + """, sums AS (
+TOP_COMMODITIES_PER_COUNTRY_YEAR_SQL = ONCE_SQL + """, sums AS (
   SELECT upper(country) AS country, year, flow, comm_code, CAST(sum(trade_usd) AS DECIMAL(38,0)) AS total_usd
   FROM once WHERE category IS DISTINCT FROM 'all_commodities' GROUP BY ALL
 ), placed AS (
@@ -85,7 +88,7 @@ TOP_COMMODITIES_PER_COUNTRY_YEAR_SQL = _ONCE + """, sums AS (
 )
 SELECT p.*, k.commodity FROM placed p LEFT JOIN commodity_codes k ON k.comm_code = p.comm_code WHERE position <= 10"""
 
-UNIT_VALUE_OUTLIERS_SQL = _ONCE + """, priced AS (
+UNIT_VALUE_OUTLIERS_SQL = ONCE_SQL + """, priced AS (
   SELECT feed_file, byte_offset, comm_code, trade_usd, weight_kg, trade_usd / weight_kg AS unit_value FROM once
   WHERE trade_usd > 0 AND weight_kg > 0 AND isfinite(weight_kg) AND category IS DISTINCT FROM 'all_commodities'
 ), medians AS (SELECT comm_code, median(unit_value) AS median_unit_value FROM priced GROUP BY comm_code)
