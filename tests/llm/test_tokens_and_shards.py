@@ -80,6 +80,23 @@ def test_packing_plan_places_each_piece_once(seed):
     assert len(sequences) <= 1.05 * sum(lengths) / capacity + 2
 
 
+def test_few_large_pieces_are_packed_by_groups_too(monkeypatch):
+    solved = []
+    solve = packing.configurations
+    monkeypatch.setattr(packing, "configurations", lambda *some: solved.append(some) or solve(*some))
+    for lengths in ([60, 60, 50, 50, 40, 40, 40, 30, 30, 20], [70], [100, 100, 3]):
+        plan = packing.plan_packing({n: lengths.count(n) for n in lengths}, 100)
+        ends = {}
+        for n, first, sequence, offset in plan.tolist():
+            last = min([f for m, f, _, _ in plan.tolist() if m == n and f > first], default=lengths.count(n))
+            for nth in range(first, last):
+                ends.setdefault(sequence + nth - first, []).append((offset, offset + n))
+        assert sorted(b - a for spans in ends.values() for a, b in spans) == sorted(lengths)
+        assert all(max(b for _, b in spans) == sum(b - a for a, b in spans) <= 100 for spans in ends.values())
+        assert len(ends) <= sum(lengths) / 100 + 1.5
+    assert len(solved) == 3
+
+
 def test_packed_documents(spark, library):
     texts = ["word " * n for n in (1, 5000, 4095, 4096, 9000)] + [None, "", "a b"]
     rows = packing.pack_documents(docs_of(spark, texts)).collect()

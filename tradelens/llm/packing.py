@@ -93,10 +93,11 @@ def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndar
 
     large = [n for n in left if n > capacity * LARGE]
     total = sum(left[n] for n in large)
-    if total >= 4 * GROUPS:
+    groups = min(GROUPS, total)  # few pieces need no rounding: each is a group of its own
+    if groups:
         # Cut the sorted lengths into groups of equal cardinality.
-        queues: list[list[list[int]]] = [[] for _ in range(GROUPS)]
-        edge, seen = [total * (g + 1) // GROUPS for g in range(GROUPS)], 0
+        queues: list[list[list[int]]] = [[] for _ in range(groups)]
+        edge, seen = [total * (g + 1) // groups for g in range(groups)], 0
         for n in large:
             count = left[n]
             while count:
