@@ -38,12 +38,12 @@ from tradelens.llm.tables import arrow_map, table
 #: File names are looked up in the folder that this environment variable names.
 TOKENIZER_FOLDER = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-#: Words remembered in one table by each Python worker; it keeps three, together about 150 MB.
-REMEMBERED_WORDS = 250_000
+#: Words remembered in one table by each Python worker; it keeps three, together about 240 MB.
+REMEMBERED_WORDS = 400_000
 #: White space of the Unicode standard; Python's own str.split also splits at these four.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words of several texts that are looked up together, and bytes of a piece that is merged together with others.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 600_000
 SHORT = 32
 #: The rank of a pair that no merge joins.
 NEVER = 1 << 60
@@ -59,6 +59,8 @@ def byte_letters() -> list[str]:
 
 def plain(text: str) -> bool:
     """Whether a text has Latin-1 characters only, whose normal form is their lower case."""
+    if text.isascii():
+        return True
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
@@ -94,6 +96,9 @@ class Encoder:
         letters = byte_letters()
         self.first = [ids[c] for c in letters]
         self.last = [ids[c + self.suffix] for c in letters]
+        #: Ranks of two neighbouring bytes, before the end of a piece and at its end.
+        self.first_ranks = self.ranks_of(np.array(self.first)[:, None], np.array(self.first)[None])
+        self.last_ranks = self.ranks_of(np.array(self.first)[:, None], np.array(self.last)[None])
         self.width = {i: len(t.removesuffix(self.suffix) if self.suffix else t) for t, i in ids.items()}
         self.lookahead = sufficient_lookahead(merges, self.suffix)
         self.words: dict[str, bytes] = {}
@@ -138,7 +143,9 @@ class Encoder:
         letters = np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
         tokens = np.array(self.first, np.int64)[letters]
         tokens[:, -1] = np.array(self.last, np.int64)[letters[:, -1]]
-        ranks, row = self.ranks_of(tokens[:, :-1], tokens[:, 1:]), np.arange(len(pieces))
+        ranks, row = self.first_ranks[letters[:, :-1], letters[:, 1:]], np.arange(len(pieces))
+        if ranks.shape[1]:
+            ranks[:, -1] = self.last_ranks[letters[:, -2], letters[:, -1]]
         out = [b""] * len(pieces)
         while len(row):
             at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(row), np.int64)
@@ -171,7 +178,7 @@ class Encoder:
         whole: dict[str, str] = {}  # words that are one piece
         parts: dict[str, list[str] | tuple[str, str]] = {}
         for word in words:
-            if word.isalpha() and plain(word):
+            if word.isalpha() and (word.isascii() or plain(word)):
                 whole[word] = word.lower()
                 continue
             if word[-1] in ".,;:" and word[:-1].isalpha() and plain(word):
