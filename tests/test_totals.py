@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,34 @@ def test_medians_are_exact_for_ties_and_even_counts(spark):
     rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
     found = {r["k"]: r["median"] for r in totals.medians(rows, "k", "v").collect()}
     assert found == {k: statistics.median(vs) for k, vs in values.items()}
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_history_adds_up_to_present_and_past_totals(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    history = jobs.trade_record_history(spark, tables_dir)
+    sums = (F.sum("n_records"), F.sum("total_usd").cast("decimal(38,0)"))
+    present = history.where("valid_to is null").groupBy("year").agg(*sums).collect()
+    assert_same_rows(map(tuple, present), duckdb_rows(tables_dir, T.CORRECTED_TOTALS_PER_YEAR_SQL, ["year", "n_records", "total_usd"]), "present")
+    vintages = jobs.trade_totals_by_vintage(spark, tables_dir)
+    end = F.expr("cast(add_months(vintage, 1) as timestamp)")
+    months = vintages.select("vintage").distinct().withColumn("end", end)
+    valid = (history["valid_from"] < months["end"]) & (history["valid_to"].isNull() | (history["valid_to"] >= months["end"]))
+    past = history.join(months, valid).groupBy("vintage", "year").agg(*sums).collect()
+    assert_same_rows(map(tuple, past), map(tuple, vintages.select("vintage", "year", "n_records", "total_usd").collect()), "past")
+    assert history.where("valid_to <= valid_from").isEmpty()
+
+
+def test_history_of_one_record(spark):
+    """Made-up deliveries and corrections of one record."""
+    line = "{};2001;010101;x;Export;{};1;kg;1;01_a"
+    day = lambda n: datetime(2017, 1, n)
+    lines = [("a", 0, line.format("Chile", 5), day(2)), ("b", 0, line.format("Chile", 5), day(3)), ("b", 9, line.format("chile", 7), day(3)), ("c", 0, line.format("Chile", 9), day(9))]
+    revisions = [(1, "Chile", 2001, "010101", "Export", 6, day(5)), (2, "Chile", 2001, "010101", "Export", 6, day(6)), (3, "Chile", 2001, "010101", "Export", None, day(7)), (4, "Chile", 2001, "010101", "Export", 8, day(8))]
+    history = totals.trade_record_history(
+        spark.createDataFrame(lines, "feed_file string, byte_offset bigint, line string, landed_at timestamp"),
+        spark.createDataFrame(revisions, "revision_id bigint, country string, year int, comm_code string, flow string, trade_usd bigint, revised_at timestamp"),
+        spark.createDataFrame([("010101", "01_a")], "comm_code string, category string"),
+    )
+    got = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.n_records, int(r.total_usd)) for r in history.collect())
+    assert got == [(2, 3, 1, 5), (3, 5, 2, 12), (5, 7, 1, 6), (8, None, 1, 8)]

@@ -416,6 +416,14 @@ def trade_totals_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trade_record_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write every past state of each trade record; return the history as stored."""
+    history = totals.trade_record_history(
+        feed_lines(spark, tables_dir), load_table(spark, tables_dir, "trade_revisions"), load_table(spark, tables_dir, "commodity_codes")
+    )
+    return _stored(history, "trade_record_history", path)
+
+
 def reported_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.reported_totals_check(records_once(spark, tables_dir))
 

@@ -9,6 +9,8 @@ Later steps group further and see few rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,41 +83,54 @@ def _month(time: str) -> Column:
     return F.trunc(F.to_utc_timestamp(F.col(time), F.current_timezone()).cast("date"), "month")
 
 
-def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each year's corrected total as it stood at the end of every month.
+def _as_issued(time: str) -> Column:
+    return F.col(time)
+
 
-    Every record and correction becomes the changes that it makes to a year's
-    total, dated by month: a line adds its value when it first lands and takes it
-    away when its first correction is issued; a correction replaces the one
-    before it. Running sums of the monthly changes are the totals, so the feed is
-    read once, however many months there are.
+def record_changes(lines: DataFrame, revisions: DataFrame, codes: DataFrame, moment: Callable[[str], Column] = _as_issued) -> DataFrame:
+    """What each line and correction changed about a record's corrected total, and when.
+
+    A line adds its value when it first lands and takes it away when its first
+    correction is issued; a correction replaces the one before it. So running
+    sums over time give the totals as they stood at any moment. ``moment`` turns
+    a time column into the time to tell apart, such as its month. Reported
+    totals are left out.
     """
     records = records_without_repeats(lines, keep=("landed_at",))
-    landed = records.groupBy(*match_key(records), _month("landed_at").alias("month")).agg(
+    landed = records.groupBy(*match_key(records), F.upper("country").alias("country"), moment("landed_at").alias("moment")).agg(
         F.count(F.lit(1)).alias("n"), exact_sum("trade_usd").alias("usd")
     )
-    corrected = revisions.groupBy(*match_key(revisions)).agg(F.min(_month("revised_at")).alias("corrected"))
-    # A line that lands in the month of its first correction, or later, never counts.
-    counted = landed.join(corrected, MATCH, "left").where(F.col("corrected").isNull() | (F.col("month") < F.col("corrected")))
-    code_year = (F.col("_k_code").alias("comm_code"), F.col("_k_year").alias("year"))
-    arrivals = counted.select(*code_year, "month", "n", "usd")
+    corrected = revisions.groupBy(*match_key(revisions)).agg(F.min(moment("revised_at")).alias("corrected"))
+    # A line that lands at the moment of its first correction, or later, never counts.
+    counted = landed.join(corrected, MATCH, "left").where(F.col("corrected").isNull() | (F.col("moment") < F.col("corrected")))
+    key = ("country", F.col("_k_year").alias("year"), F.col("_k_code").alias("comm_code"), F.col("_k_flow").alias("flow"))
+    arrivals = counted.select(*key, "moment", "n", "usd")
     replaced = counted.where(F.col("corrected").isNotNull()).select(
-        *code_year, F.col("corrected").alias("month"), (-F.col("n")).alias("n"), (-F.col("usd")).cast(EXACT).alias("usd")
+        *key, F.col("corrected").alias("moment"), (-F.col("n")).alias("n"), (-F.col("usd")).cast(EXACT).alias("usd")
     )
 
-    latest = revisions.groupBy(*RECORD_KEY, _month("revised_at").alias("month")).agg(
+    latest = revisions.groupBy(*RECORD_KEY, moment("revised_at").alias("moment")).agg(
         F.max(F.struct("revised_at", "revision_id", "trade_usd"))["trade_usd"].cast(EXACT).alias("value")
     )
-    before = F.lag("value").over(Window.partitionBy(*RECORD_KEY).orderBy("month"))
+    before = F.lag("value").over(Window.partitionBy(*RECORD_KEY).orderBy("moment"))
     zero = F.lit(0).cast(EXACT)
     corrections = latest.withColumn("before", before).select(
-        "comm_code", F.col("year").cast("int").alias("year"), "month",
+        F.upper("country").alias("country"), F.col("year").cast("int").alias("year"), "comm_code", F.upper("flow").alias("flow"), "moment",
         (F.col("value").isNotNull().cast("bigint") - F.col("before").isNotNull().cast("bigint")).alias("n"),
         (F.coalesce("value", zero) - F.coalesce("before", zero)).cast(EXACT).alias("usd"),
     )
+    return _with_listed_category(arrivals.unionByName(replaced).unionByName(corrections), codes)
+
+
+def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each year's corrected total as it stood at the end of every month.
 
-    changes = _with_listed_category(arrivals.unionByName(replaced).unionByName(corrections), codes)
-    monthly = changes.groupBy("year", "month").agg(F.sum("n").alias("n"), exact_sum("usd").alias("usd"))
+    Running sums of the monthly changes are the totals, so the feed is read
+    once, however many months there are.
+    """
+    monthly = record_changes(lines, revisions, codes, _month).groupBy("year", F.col("moment").alias("month")).agg(
+        F.sum("n").alias("n"), exact_sum("usd").alias("usd")
+    )
     by_month = Window.partitionBy("year").orderBy("month")
     last = lines.select(_month("landed_at").alias("month")).union(revisions.select(_month("revised_at"))).agg(F.max("month"))
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last.scalar())
@@ -127,6 +142,22 @@ def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataF
     return totals.where(F.col("n_records") > 0).select(F.explode(months).alias("vintage"), "year", "n_records", "total_usd")
 
 
+def trade_record_history(lines: DataFrame, revisions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every past state of each trade record, with the span of time in which it was known.
+
+    A span ends when the number of records or their total changes; ``valid_to``
+    is null for the present state. Times without a record have no row.
+    """
+    key = ["country", "year", "comm_code", "flow"]
+    changed = record_changes(lines, revisions, codes).groupBy(*key, "moment").agg(F.sum("n").alias("n"), exact_sum("usd").alias("usd"))
+    in_time = Window.partitionBy(*key).orderBy("moment")
+    states = changed.where((F.col("n") != 0) | (F.col("usd") != 0)).select(
+        *key, F.col("moment").alias("valid_from"), F.lead("moment").over(in_time).alias("valid_to"),
+        F.sum("n").over(in_time).alias("n_records"), F.sum("usd").over(in_time).cast(EXACT).alias("total_usd"),
+    )
+    return states.where(F.col("n_records") > 0)
+
+
 def reported_totals_check(records: DataFrame) -> DataFrame:
     """The totals that countries report per year and flow beside the sum of their records."""
     total = ~is_detail()
