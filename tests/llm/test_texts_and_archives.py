@@ -3,6 +3,7 @@
 All texts, labels and insults are made up for the tests.
 """
 
+import gzip
 import hashlib
 import random
 import tempfile
@@ -103,6 +104,9 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(got[i].is_toxic == bool(labels[i][2]) for i in held) >= 0.97 * len(held)
     assert not got[5000].is_toxic and not got[5001].is_toxic
     assert toxicity.score_toxicity(docs, known.limit(0)).count() == 902
+    named = [df.selectExpr("concat('doc ', doc_id) as doc_id", "* except (doc_id)") for df in (docs, known)]
+    found = {r.doc_id: r for r in toxicity.score_toxicity(*named).collect()}
+    assert sum(found[f"doc {i}"].is_toxic == bool(toxic) for i, _, toxic in labels) >= 0.97 * len(labels)
 
 
 def test_lines_that_many_documents_of_a_host_share(spark):
@@ -167,11 +171,46 @@ def test_archives_round_trip(spark):
         assert response.digest == "sha256:" + hashlib.sha256(payload or b"").hexdigest()
         assert response.type == ("revisit" if i == 3 else "response")
         assert bytes(response.payload) == (b"" if i == 3 else payload or b"")
-        assert bytes(got[i].metadata) == b"payload-length: %d\r\n" % len(payload or b"")
-        assert bytes(got[i].request).startswith(b"GET ")
+        assert bytes(got[i].metadata[0].block) == b"payload-length: %d\r\n" % len(payload or b"")
+        assert bytes(got[i].requests[0].block).startswith(b"GET ")
     assert got[3].response.refers_to == "<urn:capture:response:1>"
 
 
+def record(kind, name, block, *concurrent, length=None):
+    """A made-up WARC record."""
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *(f"WARC-Concurrent-To: <{c}>" for c in concurrent), f"Content-Length: {length or len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_from_elsewhere(spark):
+    """One file ends inside a record, and records name each other in either direction."""
+    path = tempfile.mkdtemp(prefix="archives-")
+    whole = [record("response", "r", b"HTTP/1.1 200 OK\r\n\r\nbody WARC/1.0 of r", "q1"), record("request", "q1", b"one"), record("request", "q2", b"two", "r"), record("metadata", "m", b"note", "r", "other"), record("warcinfo", "i", b"")]
+    files = {"a": [record("request", "q3", b"three", "cut"), record("response", "cut", b"part", length=10_000)], "b": whole, "c": [record("response", "late", b"x"), b"WARC/1.0\r\nWARC-Type: resp"], "d": []}
+    for name, records in files.items():
+        with gzip.open(f"{path}/{name}.warc.gz", "wb") as out:
+            out.write(b"".join(records))
+    found = warc.read_archives(spark, path).coalesce(1)
+    assert {r.record_id: r.complete for r in found.collect()} == {"<q3>": True, "<cut>": False, "<r>": True, "<q1>": True, "<q2>": True, "<m>": True, "<i>": True, "<late>": True, None: False}
+    got = {r.capture: r for r in warc.assemble_transactions(found).collect()}
+    assert got.keys() == {"<r>", "<late>"}
+    assert bytes(got["<r>"].response.payload) == b"body WARC/1.0 of r"
+    assert [bytes(q.block) for q in got["<r>"].requests] == [b"one", b"two"] and [q.record_id for q in got["<r>"].metadata] == ["<m>"]
+    assert got["<late>"].requests is None
+
+
+def test_archived_pages(spark):
+    folder = tempfile.mkdtemp(prefix="pages-")
+    html = {1: "x" * 200, 2: None, 3: "x" * 200, 4: "short", 5: "short", 6: "ü" * 80}
+    pages = spark.createDataFrame([(i, f"http://a.org/{i} b", h, "?") for i, h in html.items()], "page_id long, url string, html string, payload string")
+    pages.write.parquet(f"{folder}/some/pages.parquet")
+    pages.limit(0).write.parquet(f"{folder}/none/pages.parquet")
+    got = {r.page_id: tuple(r)[1:] for r in warc.archived_pages(spark, f"{folder}/some").collect()}
+    data = {i: (h or "").encode() for i, h in html.items()}
+    assert got == {i: (len(d), hashlib.sha256(d).hexdigest(), "revisit" if i == 3 else "response", 1 if i == 3 else None) for i, d in data.items()}
+    assert warc.archived_pages(spark, f"{folder}/none").count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 

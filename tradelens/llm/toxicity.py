@@ -126,8 +126,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         return pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), pa.array([sorted(distinct_words(t.as_py())) for t in batch.column(3)], pa.list_(pa.string()))], names=["doc_id", *CATEGORIES, "words"])
 
     # The sample's ids and labels are bounded, so every task can hold them.
-    texts = docs.join(F.broadcast(sample), "doc_id").select(F.col("doc_id").cast("long"), *CATEGORIES, "text")
-    rows = stored(arrow_map(texts, run, "doc_id long, low_quality double, toxic double, words array<string>"), "labelled-words")
+    texts = docs.join(F.broadcast(sample), "doc_id").select("doc_id", *CATEGORIES, "text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = stored(arrow_map(texts, run, f"doc_id {kind}, low_quality double, toxic double, words array<string>"), "labelled-words")
     scored = score_texts(docs, fit_chain(rows))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *CATEGORIES, (F.col("toxic") >= 0.5).alias("is_toxic"))
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.llm.tables import stored, table
 from tradelens.sources.sinks import new_run_dir
@@ -36,7 +37,7 @@ def header(**fields: Column | str) -> Column:
 def write_archives(captures: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
     """Write (id, url, payload) as gzip WARC files into the new folder ``path``.
 
-    ``id`` must be unique and not null; a null payload counts as empty and a
+    ``id`` should be unique, since it names the records; a null payload counts as empty and a
     null url as unknown. Of equal payloads of at least ``MIN_REVISIT_BYTES``
     only that with the smallest id is written; the others refer to it.
     """
@@ -70,67 +71,98 @@ def write_archives(captures: DataFrame, path: str, date: str = "2024-01-01T00:00
 
 
 FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*(.*?)[ \t]*\r?$", re.MULTILINE)
+LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.MULTILINE | re.IGNORECASE)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of gzip WARC files: type, record_id, concurrent_to, refers_to, url, date, digest, block.
-
-    ``block`` is cut to the declared length. A block that holds the text of a
-    version line itself comes in parts, which are joined again until its length
-    is complete; a gzip file is always read by one task, in order.
+    """The records of gzip WARC files.
+
+    Columns: type, record_id, refers_to, url, date, digest, concurrent_to (all
+    identifiers that the record names), complete and block. ``block`` is cut to
+    the declared length. A block that holds the text of a version line itself
+    comes in parts, which are joined again until its length is complete; a gzip
+    file is always read by one task, in order. Where a file ends inside a
+    record, that record has what there is of it and is not ``complete``.
     """
-    names = ["WARC-Type", "WARC-Record-ID", "WARC-Concurrent-To", "WARC-Refers-To", "WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest"]
-    columns = ["type", "record_id", "concurrent_to", "refers_to", "url", "date", "digest"]
+    names = ["WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest"]
+    columns = ["type", "record_id", "refers_to", "url", "date", "digest"]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    schema = schema.add("concurrent_to", T.ArrayType(T.StringType())).add("complete", "boolean").add("block", "binary")
+    types = [*[pa.string()] * len(columns), pa.list_(pa.string()), pa.bool_(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parse(data: bytes) -> tuple[dict[str, str], int, int]:
+        rows: list[list] = []
+        parts: list[bytes] = []  # of the record that is not complete yet
+        missing, file = 0, None
+
+        def finish() -> None:
+            data = VERSION.encode().join(parts) if len(parts) > 1 else parts[0]
             head = data.find(END.encode())
-            fields = {k.decode("latin-1").lower(): v.decode(errors="replace") for k, v in FIELD.findall(data[:head])}
-            return fields, head + len(END), int(fields.get("content-length", 0))
+            found = [(k.decode("latin-1").lower(), v.decode(errors="replace")) for k, v in FIELD.findall(data[: head if head >= 0 else len(data)])]
+            fields, start = dict(found), head + len(END) if head >= 0 else len(data)
+            block = data[start : start + int(fields.get("content-length", 0))]
+            rows.append([*(fields.get(n.lower()) for n in names), [v for k, v in found if k == "warc-concurrent-to"], missing <= 0, block])
+            parts.clear()
+
+        def taken() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=schema.names)
+            rows.clear()
+            return batch
 
-        parts: list[bytes] = []  # of the record that is not complete yet
-        missing, fields, start, length = 0, {}, 0, 0
         for batch in batches:
-            rows = []
-            for piece in batch.column(0).to_pylist():
-                if missing > 0:
-                    parts.append(piece)
+            for piece, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if source != file:
+                    if parts:
+                        finish()  # the file before ended inside this record
+                    file = source
+                    continue  # what stands before the first record of a file
+                if parts:
                     missing -= len(piece) + len(VERSION)
-                elif not piece:
-                    continue  # before the first record of a file
                 else:
-                    parts = [piece]
-                    fields, start, length = parse(piece)
-                    missing = start + length - len(piece)
+                    head = piece.find(END.encode())
+                    length = LENGTH.search(piece, 0, head) if head >= 0 else None
+                    # Without the end of its header, a record cannot be complete.
+                    missing = head + len(END) + int(length[1]) - len(piece) if length else int(head < 0)
+                parts.append(piece)
                 if missing <= 0:
-                    data = VERSION.encode().join(parts) if len(parts) > 1 else parts[0]
-                    rows.append([*(fields.get(n.lower()) for n in names), data[start : start + length]])
+                    finish()
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == len(names) else pa.string()) for i, c in enumerate(zip(*rows, strict=True))], names=[*columns, "block"])
-        if missing > 0:
-            raise ValueError(f"record {fields.get('warc-record-id')} ends before its declared length")
+                yield taken()
+        if parts:
+            finish()
+            yield taken()
 
-    pieces = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary").alias("value"))
-    return pieces.mapInArrow(run, ", ".join(f"{c} string" for c in columns) + ", block binary")
+    pieces = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary").alias("value"), "_metadata.file_path")
+    return pieces.mapInArrow(run, schema)
 
 
 def assemble_transactions(records: DataFrame) -> DataFrame:
     """One row per capture, from the records that are concurrent to its response.
 
     Columns: capture (the response's record id), url, date, response (type,
-    digest, refers_to, head, payload), request and metadata (block; null where
-    the archive has none; of several, the last by record id). Requests and
-    metadata without a response are left out.
+    digest, refers_to, head, payload), requests and metadata (arrays of
+    record_id and block, by record id; null where the archive has none). Either
+    side may name the other. Incomplete records, and requests and metadata
+    without a response, are left out.
     """
+    records = records.where("complete")
     head = F.expr("locate(X'0D0A0D0A', block)")
     cut = F.when(head > 0, head + 3).otherwise(F.lit(0))
-    response = records.where(F.col("type").isin("response", "revisit")).select(
+    answer = F.col("type").isin("response", "revisit")
+    response = records.where(answer).select(
         F.col("record_id").alias("capture"), "url", "date",
         F.struct("type", "digest", "refers_to", F.substring("block", F.lit(1), cut).alias("head"), F.substring("block", cut + 1, F.octet_length("block")).alias("payload")).alias("response"),
     )
-    others = records.where(F.col("type").isin("request", "metadata")).groupBy(F.col("concurrent_to").alias("capture"))
-    block = lambda kind: F.max(F.when(F.col("type") == kind, F.struct("record_id", "block")))["block"].alias(kind)
-    return response.join(others.agg(block("request"), block("metadata")), "capture", "left")
+    # Payloads stay out of this table, so that finding the links costs little.
+    linked = stored(records.where(F.col("type").isin("response", "revisit", "request", "metadata")).select("type", "record_id", "concurrent_to", F.when(~answer, F.col("block")).alias("block")), "concurrent-records")
+    others = linked.where(~answer)
+    forth = others.select(F.explode(F.array_distinct("concurrent_to")).alias("capture"), "type", "record_id", "block")
+    named = linked.where(answer).select(F.col("record_id").alias("capture"), F.explode(F.array_distinct("concurrent_to")).alias("record_id"))
+    back = others.join(named, "record_id").where(~F.array_contains("concurrent_to", F.col("capture"))).select(forth.columns)
+    some = lambda kind: F.sort_array(F.collect_list(F.when(F.col("type") == kind, F.struct("record_id", "block"))))
+    grouped = forth.unionByName(back).groupBy("capture").agg(some("request").alias("requests"), some("metadata").alias("metadata"))
+    found = grouped.select("capture", *(F.when(F.size(c) > 0, F.col(c)).alias(c) for c in ("requests", "metadata")))
+    return response.join(found, "capture", "left")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +178,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = assemble_transactions(read_archives(spark, path))
     number = lambda name: F.regexp_extract(name, r":(-?\d+)>$", 1).cast("long")
     full = F.col("response.type") == "response"
-    said = F.regexp_extract(F.col("metadata").cast("string"), r"payload-length: (\d+)", 1).cast("long")
+    said = F.regexp_extract(F.col("metadata")[0]["block"].cast("string"), r"payload-length: (\d+)", 1).cast("long")
     return captures.select(
         number("capture").alias("page_id"),
         F.when(full, F.octet_length("response.payload")).otherwise(said).cast("long").alias("payload_bytes"),
