@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tradelens.llm import bpe, packing, sharding
-from tradelens.llm.tables import with_running_total
+from tradelens.llm.tables import stored, stored_result, with_running_total
 
 ODD_TEXTS = [
     None, "", " ", "a\x1cb !\x1c! x\x1f", "it's IT'S don't", "x\x85y\xa0z q᠎w​k﻿", "ΣΑΣ İstanbul ŉ ß ẞ µ",
@@ -108,6 +109,44 @@ def test_packed_documents(spark, library):
     assert packing.pack_documents(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_sequences_decode_to_their_documents(spark, library):
+    texts = ["", "one word", "a line\nand the house, the water and 17 lights " * 700, None, "Größe und Straße", "last " * 50]
+    packed = packing.pack_documents(docs_of(spark, texts), with_ids=True).checkpoint()
+    sequences = packing.training_sequences(packed).collect()
+    assert max(len(r.ids) for r in sequences) <= packing.CAPACITY
+    found = {}
+    by_place = {(r.sequence_id, r.offset): r for r in packed.collect()}
+    for r in sequences:
+        at = 0
+        for doc_id in r.doc_ids:
+            piece = by_place[r.sequence_id, at]
+            assert piece.doc_id == doc_id
+            found.setdefault(doc_id, {})[piece.piece] = r.ids[at : at + piece.length]
+            at += piece.length
+        assert at == len(r.ids)
+    for i, text in enumerate(texts):
+        ids = [x for _, part in sorted(found[i].items()) for x in part]
+        assert ids == [*library.encode(text or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
+        if (text or "").isascii():  # others are spelled in bytes
+            # This vocabulary is lower-case and marks the ends of words, not the white space between them.
+            letters = library.decode(ids[:-1], skip_special_tokens=False).replace(" ", "").replace("</w>", "")
+            assert letters == "".join((text or "").lower().split())
+
+
+def test_only_the_result_stays_stored(spark):
+    steps = []
+
+    def build():
+        steps.append(stored(spark.range(10), "step"))
+        return steps[0].where("id > 3")
+
+    result = stored_result(spark, build, "result")
+    assert sorted(r.id for r in result.collect()) == list(range(4, 10))
+    gone = steps[0].inputFiles()
+    assert gone and not any(os.path.exists(urlparse(f).path) for f in gone)
+    assert all(os.path.exists(urlparse(f).path) for f in result.inputFiles())
+
+
 @pytest.mark.parametrize("copies", [[3, 2, 2], [90, 40, 2], [200]])
 def test_shards_are_even_and_keep_copies_together(spark, copies):
     texts = [f"copy {i}" for i, n in enumerate(copies) for _ in range(n)] + [f"single {i}" for i in range(60)] + [None, ""]

@@ -24,10 +24,11 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm.bpe import DEFAULT_TOKENIZER, encoder
-from tradelens.llm.tables import arrow_map, stored, table, with_running_total
+from tradelens.llm.tables import arrow_map, table, with_running_total
 
 CAPACITY = 4096
 #: The id that ends every document.
@@ -169,10 +170,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     """Add ``sequence_id`` and ``offset``: the place of each piece in a sequence of ``capacity``.
 
     Lengths must lie between 1 and ``capacity``. Sequences are gapless and hold
-    each piece whole. An empty table stays empty.
+    each piece whole. An empty table stays empty. ``pieces`` is computed once.
     """
     numbered = with_running_total(pieces.drop("sequence_id", "offset"), [length], None, "_nth")
-    histogram = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}  # at most ``capacity`` rows
+    histogram = {r[0]: r[1] for r in numbered.groupBy(length).count().collect()}  # at most ``capacity`` rows
     if any(n is None or not 0 < n <= capacity for n in histogram):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     plan = plan_packing(histogram, capacity)
@@ -189,35 +190,53 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     return arrow_map(numbered, run, T.StructType([*kept]).add("sequence_id", "long").add("offset", "long"))
 
 
-def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEFAULT_TOKENIZER, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: its token ids and an end id, cut only where longer than ``capacity``.
 
     Null counts as empty text, which still has its end id. Columns: doc_id,
-    piece, start, length, ids_crc32 (of the ids as little-endian 32-bit numbers).
+    piece, start, length, ids_crc32 (of the ids as little-endian 32-bit numbers)
+    and, if wanted, the ids themselves.
     """
     end = np.array([END_OF_TEXT], "<u4").tobytes()
     schema = T.StructType([docs.schema["doc_id"]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long")
+    if with_ids:
+        schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codec, rows, at = encoder(tokenizer), [], []
+        codec, rows, at, pieces = encoder(tokenizer), [], [], []
         for i, ids in enumerate(codec.encode_many(batch.column(1).to_pylist())):
             ids += end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 some = ids[start : start + 4 * capacity]
                 at.append(i)
                 rows.append((piece, start // 4, len(some) // 4, zlib.crc32(some)))
+                if with_ids:
+                    pieces.append(some)
         piece, start, length, crc = zip(*rows, strict=True)
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())], names=schema.names)
+        columns = [batch.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
+        if with_ids:
+            ends = np.cumsum((0, *length), dtype="i4")
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
+        return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return arrow_map(docs.select("doc_id", "text"), run, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEFAULT_TOKENIZER, with_ids: bool = False) -> DataFrame:
     """Tokenize every document and place its pieces in as few sequences as possible."""
-    return pack(stored(token_pieces(docs, capacity, tokenizer), "pieces"), capacity)
+    return pack(token_pieces(docs, capacity, tokenizer, with_ids), capacity)
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """(sequence_id, doc_ids, ids): the tokens of each sequence, from pieces packed with their ids.
+
+    ``doc_ids`` names the document of each piece, in order. A sequence has at
+    most as many pieces as tokens, so its group is small.
+    """
+    pieces = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
+    return pieces.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.flatten("pieces.ids").alias("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of all ``documents`` into sequences of at most 4096."""
     return pack_documents(table(spark, tables_dir, "documents"))
-

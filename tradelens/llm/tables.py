@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ from pyspark.sql import types as T
 from tradelens.sources.sinks import new_run_dir
 
 
+#: Folders that ``stored`` wrote for the result that is being built, if they are to be deleted after it.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder, by any path that Spark can read."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -26,10 +31,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, then delete the tables that it stored on the way.
+
+    If it fails, its tables stay for inspection.
+    """
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        result = build()
+    finally:
+        _steps.reset(token)
+    result = stored(result, name)
+    for path in steps:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def arrow_map(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
     """``df.mapInArrow`` for a function from one record batch to one record batch."""
 
