@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm.bpe import DEFAULT_TOKENIZER, encoder
-from tradelens.llm.tables import arrow_map, table, with_running_total
+from tradelens.llm.tables import arrow_map, stored, table, with_running_total
 
 CAPACITY = 4096
 #: The id that ends every document.
@@ -170,10 +170,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     """Add ``sequence_id`` and ``offset``: the place of each piece in a sequence of ``capacity``.
 
     Lengths must lie between 1 and ``capacity``. Sequences are gapless and hold
-    each piece whole. An empty table stays empty. ``pieces`` is computed once.
+    each piece whole. An empty table stays empty.
     """
     numbered = with_running_total(pieces.drop("sequence_id", "offset"), [length], None, "_nth")
-    histogram = {r[0]: r[1] for r in numbered.groupBy(length).count().collect()}  # at most ``capacity`` rows
+    histogram = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}  # at most ``capacity`` rows
     if any(n is None or not 0 < n <= capacity for n in histogram):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     plan = plan_packing(histogram, capacity)
@@ -223,8 +223,15 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEF
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = DEFAULT_TOKENIZER, with_ids: bool = False) -> DataFrame:
-    """Tokenize every document and place its pieces in as few sequences as possible."""
-    return pack(token_pieces(docs, capacity, tokenizer, with_ids), capacity)
+    """Tokenize every document and place its pieces in as few sequences as possible.
+
+    Token ids are stored once and joined to the places, so that planning never moves them.
+    """
+    pieces = token_pieces(docs, capacity, tokenizer, with_ids)
+    if not with_ids:
+        return pack(stored(pieces, "pieces"), capacity)
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
