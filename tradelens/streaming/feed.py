@@ -188,8 +188,9 @@ def lines_per_landing_day(stream: DataFrame, result: str, checkpoint: str, old_b
     """Landing monitor: the rows of the days that each micro-batch changed, in ``result/days``.
 
     Each batch first stores its lines and old-year lines per day and file in
-    ``result/parts``; the rows of its days are summed from there. Late files
-    count on the day they landed.
+    ``result/parts``, one folder for each day. Only the days of the batch are
+    read and summed again, however long the job has run. Late files count on the
+    day they landed.
     """
 
     def build(batch: DataFrame) -> DataFrame:
@@ -207,12 +208,20 @@ def lines_per_landing_day(stream: DataFrame, result: str, checkpoint: str, old_b
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = f"{result}/parts/batch_id={batch_id}"
-        build(batch).write.mode("overwrite").parquet(part)
-        stored = batch.sparkSession.read.parquet(f"{result}/parts")
-        days = batch.sparkSession.read.parquet(part).select("day").distinct()
-        changed = _sum_days(stored.join(days, "day", "left_semi"))
-        changed.write.mode("overwrite").parquet(f"{result}/days/batch_id={batch_id}")
+        parts, part = f"{result}/parts", build(batch).where("day is not null").persist()
+        try:
+            # A replayed batch has the same days, so it replaces its own folders.
+            part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("day", "batch_id").parquet(parts)
+            days = [r["day"] for r in part.select("day").distinct().collect()]  # at most one for each file of the batch
+            stored = part
+            if days:
+                reader = batch.sparkSession.read.schema(part.schema).option("basePath", parts)
+                stored = reader.parquet(*(f"{parts}/day={day}" for day in days))
+            _sum_days(stored).write.mode("overwrite").parquet(f"{result}/days/batch_id={batch_id}")
+        finally:
+            part.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write)
