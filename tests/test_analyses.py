@@ -149,6 +149,13 @@ def test_records_are_drawn_as_often_as_their_probability_says(spark):
         assert len(drawn) / 3000 == pytest.approx(chance, abs=0.04)
 
 
+def test_audit_sample_of_values_near_the_largest_number(spark):
+    rows = [("f", i, "a", 2000, "a", "EXPORT", 4 * 10**18 + i, 1.0, None) for i in range(9)]
+    found = audit_sample.value_weighted_audit_sample(spark.createDataFrame(rows, TYPED).checkpoint(), n=3).collect()
+    assert len(found) == 3
+    assert all(r.inclusion_probability == pytest.approx(1 / 3) for r in found)
+
+
 def test_overlaps_of_files_with_common_and_rare_lines(spark):
     rng = np.random.default_rng(2)
     files = {f"f{i:02}": {f"common {k}" for k in rng.choice(12, rng.integers(1, 9))} | {f"rare {k}" for k in rng.choice(200, rng.integers(0, 12))} for i in range(60)}

@@ -60,7 +60,7 @@ def value_weighted_audit_sample(records: DataFrame, n: int = 30, seed: int = 7)
     share = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "country"), 11) / F.lit(2.0**53)
     offset = F.floor(share * F.col("rest").cast("double")).cast(EXACT)
     stop = ((F.col("start") + F.col("end")) * F.col("points") + offset).cast(EXACT)
-    lengths = placed.withColumn("stop", stop).withColumn("begin", (F.col("stop") - F.col("trade_usd") * F.col("points")).cast(EXACT))
+    lengths = placed.withColumn("stop", stop).withColumn("begin", (F.col("stop") - F.col("trade_usd").cast(EXACT) * F.col("points")).cast(EXACT))
     hit = lengths.where("stop div rest > begin div rest")
     probability = F.col("trade_usd").cast("double") * F.col("points") / F.col("rest").cast("double")
     columns = ["feed_file", "byte_offset", "country", "trade_usd"]
