@@ -52,6 +52,12 @@ def test_doubled_prices_double_the_index(spark):
     assert rows[2004].price_index == pytest.approx(300)
 
 
+def test_only_lines_that_may_be_exports_are_compared_for_repeats(spark):
+    lines = ["Peru;2001;010600;Panels; eXport ;5", "Peru;2001;010600;Panels;Re-Export;5", "Peru;2001;010600;Panels;Import;5"]
+    found = prices.possible_exports(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert sorted(r.line for r in found.collect()) == sorted(lines[:2])
+
+
 def test_price_changes_do_not_depend_on_units(spark, records):
     scaled = records.withColumn("trade_usd", F.col("trade_usd") * 1000).withColumn("weight_kg", F.col("weight_kg") / 8)
     rows = [{(r.country, r.year): r.price_change for r in prices.export_price_index(df).collect()} for df in (records, scaled)]

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tradelens.plans.totals import exact_sum, is_detail, medians, usable_weight
 
 
+def possible_exports(lines: DataFrame) -> DataFrame:
+    """Lines that name exports anywhere, so that repeats of other lines need not be found."""
+    return lines.where(F.lower("line").contains("export"))
+
+
 def export_price_index(records: DataFrame) -> DataFrame:
     """How export prices changed from year to year, per country and (with country null) worldwide.
 
