@@ -42,3 +42,20 @@ def test_a_late_file_writes_only_its_own_keys(spark, scratch_dir):
     assert [r.year for r in rows.where(rows.batch_id == last).collect()] in (["1990"], [])
     assert [r.year for r in rows.where(rows.year == "1990").collect()] == ["1990"]
     assert rows.count() == 3
+
+
+def test_few_groups_take_few_state_partitions(spark, scratch_dir):
+    from tradelens.streaming import feed as S
+
+    base = os.path.join(scratch_dir, f"state-{uuid.uuid4().hex}")
+    # Made-up landed lines for the test.
+    lines = [(f"f{i}", 0, f"Chile;{1990 + i};010101;x;Export;{i};1;kg;1;01_a") for i in range(12)]
+    landed = spark.createDataFrame(lines, "feed_file string, byte_offset bigint, line string")
+    landed.selectExpr("*", "timestamp'2018-01-01 00:00:00' as landed_at").write.parquet(f"{base}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) > S.STATE_PARTITIONS
+    S.run_until_caught_up(S.value_range_per_country_year(S.read_landing(spark, f"{base}/landing"), f"{base}/result", f"{base}/progress"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert len([d for d in os.listdir(f"{base}/progress/state/0") if d.isdigit()]) == S.STATE_PARTITIONS
+    rows = S.latest_rows(spark, f"{base}/result", ["country", "year"]).collect()
+    assert sorted((r.year, r.min_value, r.max_value) for r in rows) == [(str(1990 + i), i, i) for i in range(12)]
