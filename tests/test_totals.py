@@ -84,3 +84,21 @@ def test_history_of_one_record(spark):
     )
     got = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.n_records, int(r.total_usd)) for r in history.collect())
     assert got == [(2, 3, 1, 5), (3, 5, 2, 12), (5, 7, 1, 6), (8, None, 1, 8)]
+
+
+def test_record_changes_read_the_lines_once(spark, tmp_path, capsys):
+    # Made-up lines and corrections for the test: one record is corrected on day 3, one lands with a null time.
+    day = lambda n: datetime(2020, 1, n)
+    lines = [("a", 0, "Chile;2001;010101;x;Export;5;1;kg;1;01_a", day(1)), ("a", 1, "Peru;2001;010101;x;Export;7;1;kg;1;01_a", None)]
+    spark.createDataFrame(lines, "feed_file string, byte_offset bigint, line string, landed_at timestamp").write.parquet(f"{tmp_path}/feed")
+    revisions = spark.createDataFrame(
+        [(1, "Chile", 2001, "010101", "Export", 9, day(3))],
+        "revision_id bigint, country string, year int, comm_code string, flow string, trade_usd bigint, revised_at timestamp",
+    )
+    codes = spark.createDataFrame([("010101", "01_a")], "comm_code string, category string")
+    changes = totals.record_changes(spark.read.parquet(f"{tmp_path}/feed"), revisions, codes)
+    capsys.readouterr()
+    changes.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    got = {(r.country, r.moment, r.n, int(r.usd)) for r in changes.collect()}
+    assert got == {("CHILE", day(1), 1, 5), ("CHILE", day(3), -1, -5), ("CHILE", day(3), 1, 9), ("PERU", None, 1, 7)}

@@ -104,10 +104,11 @@ def record_changes(lines: DataFrame, revisions: DataFrame, codes: DataFrame, mom
     # A line that lands at the moment of its first correction, or later, never counts.
     counted = landed.join(corrected, MATCH, "left").where(F.col("corrected").isNull() | (F.col("moment") < F.col("corrected")))
     key = ("country", F.col("_k_year").alias("year"), F.col("_k_code").alias("comm_code"), F.col("_k_flow").alias("flow"))
-    arrivals = counted.select(*key, "moment", "n", "usd")
-    replaced = counted.where(F.col("corrected").isNotNull()).select(
-        *key, F.col("corrected").alias("moment"), (-F.col("n")).alias("n"), (-F.col("usd")).cast(EXACT).alias("usd")
-    )
+    arrival = F.struct("moment", "n", "usd")
+    replaced = F.struct(F.col("corrected").alias("moment"), (-F.col("n")).alias("n"), (-F.col("usd")).cast(EXACT).alias("usd"))
+    # Both changes come from one row, so that the lines are read and compared once.
+    changes = F.when(F.col("corrected").isNull(), F.array(arrival)).otherwise(F.array(arrival, replaced))
+    of_lines = counted.select(*key, F.explode(changes).alias("change")).select("country", "year", "comm_code", "flow", "change.*")
 
     latest = revisions.groupBy(*RECORD_KEY, moment("revised_at").alias("moment")).agg(
         F.max(F.struct("revised_at", "revision_id", "trade_usd"))["trade_usd"].cast(EXACT).alias("value")
@@ -119,7 +120,7 @@ def record_changes(lines: DataFrame, revisions: DataFrame, codes: DataFrame, mom
         (F.col("value").isNotNull().cast("bigint") - F.col("before").isNotNull().cast("bigint")).alias("n"),
         (F.coalesce("value", zero) - F.coalesce("before", zero)).cast(EXACT).alias("usd"),
     )
-    return _with_listed_category(arrivals.unionByName(replaced).unionByName(corrections), codes)
+    return _with_listed_category(of_lines.unionByName(corrections), codes)
 
 
 def trade_totals_by_vintage(lines: DataFrame, revisions: DataFrame, codes: DataFrame) -> DataFrame:
