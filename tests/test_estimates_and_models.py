@@ -122,6 +122,18 @@ def test_category_model_held_out_accuracy(spark, sf001, clean):
     assert held.acc > 0.8
 
 
+def test_category_model_reads_parsed_lines(spark, tmp_path):
+    # Made-up lines and codes for the test.
+    lines = [("f", i, f"Chile;2001;0{1 + i % 2}0101;{('live horses', 'frozen beef')[i % 2]};Export;5;1;kg;1;{('01_a', '02_b')[i % 2]}") for i in range(6)]
+    lines.append(("f", 9, "Chile;2001;010101;live horses;Export;5;1;kg;1"))
+    spark.createDataFrame(lines, "feed_file string, byte_offset bigint, line string").withColumn("landed_at", F.current_timestamp()).write.parquet(f"{tmp_path}/trade_feed.parquet")
+    codes = [("010101", "live horses", "01_a"), ("020101", "frozen beef", "02_b")]
+    spark.createDataFrame(codes, "comm_code string, commodity string, category string").write.parquet(f"{tmp_path}/commodity_codes.parquet")
+    predicted = jobs.category_from_description(spark, str(tmp_path))
+    assert not any("trade_feed" in file for file in predicted.inputFiles())
+    assert {r.byte_offset: r.predicted for r in predicted.collect()} == {**{i: ("01_a", "02_b")[i % 2] for i in range(6)}, 9: "01_a"}
+
+
 def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
