@@ -14,7 +14,7 @@ from tradelens.operators.records import drop_header_lines, split_records
 from tradelens.plans import one_scan
 from tradelens.plans import reports as R
 from tradelens.sources.feed import read_feed_lines
-from tradelens.sources.sinks import new_run_dir, read_report_text, write_report_text
+from tradelens.sources.sinks import new_run_dir, read_report_text, write_parts, write_report_text
 
 
 def _data_files(folder):
@@ -167,3 +167,27 @@ def test_multi_file_report_text_is_in_key_order_by_part(spark):
             text += fh.read()
     want = sorted(r.text for r in ranges.collect())
     assert text.splitlines() == sorted(want, key=lambda t: t.split("\t")[0].encode() + b"\0" + t.split("\t")[1].encode())
+
+
+def test_few_parts_are_written_at_once(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, path = spark.conf.get(setting), f"{new_run_dir(spark, 'parts')}"
+    write_parts(spark.range(0, 1000, 1, 1).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') as kind"), path, "kind", most_values=2)
+    assert spark.conf.get(setting) == before
+    assert {r["kind"]: r["count"] for r in spark.read.parquet(path).groupBy("kind").count().collect()} == {"even": 500, "odd": 500}
+
+
+def test_clean_records_are_written_without_sorting(spark):
+    from datetime import datetime
+
+    from tradelens import jobs
+
+    folder = new_run_dir(spark, "tables")
+    rows = [("a.csv", i, line, datetime(2020, 1, 1)) for i, line in enumerate(EDGE_LINES)]
+    spark.createDataFrame(rows, "feed_file string, byte_offset bigint, line string, landed_at timestamp").write.parquet(f"{folder}/trade_feed.parquet")
+    jobs.clean_trade_records(spark, folder)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "clean_trade_records" in p]
+    assert written and "Sort" not in written[-1]

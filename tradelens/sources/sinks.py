@@ -60,6 +60,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, column: str, most_values: int) -> None:
+    """Store a new table partitioned by ``column``, which has at most ``most_values`` values.
+
+    Spark sorts the rows of a task by that column before it writes them, which
+    takes memory for all of them. With so few values, a task keeps a file open
+    for each instead and passes its rows on.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    writers = conf.get(setting)
+    conf.set(setting, str(max(int(writers), most_values)))
+    try:
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    finally:
+        conf.set(setting, writers)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
