@@ -35,3 +35,13 @@ def test_only_changed_days_are_read(spark):
             file.write(b"not a table")
     land(spark, f"{base}/landing", "c", 2, [old, old, recent])
     assert run(spark, base) == {1: (1, 2, 1), 2: (2, 4, 2)}
+
+
+def test_a_batch_leaves_one_file_for_each_day(spark):
+    base = tempfile.mkdtemp(prefix="landing-days-")
+    at = [datetime.datetime(2020, 1, 1 + i % 2, 12) for i in range(12)]
+    # Made-up lines of twelve files, landed together.
+    rows = [(f"f{i}", 0, "Chile;2015;1;x;Export;5;1;kg;1;01_a", at[i]) for i in range(12)]
+    spark.createDataFrame(rows, feed.FEED_SCHEMA).coalesce(1).write.parquet(f"{base}/landing")
+    assert run(spark, base) == {1: (6, 6, 0), 2: (6, 6, 0)}
+    assert len(glob.glob(f"{base}/monitor/parts/day=*/batch_id=0/*.parquet")) == 2
