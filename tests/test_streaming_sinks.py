@@ -59,3 +59,18 @@ def test_few_groups_take_few_state_partitions(spark, scratch_dir):
     assert len([d for d in os.listdir(f"{base}/progress/state/0") if d.isdigit()]) == S.STATE_PARTITIONS
     rows = S.latest_rows(spark, f"{base}/result", ["country", "year"]).collect()
     assert sorted((r.year, r.min_value, r.max_value) for r in rows) == [(str(1990 + i), i, i) for i in range(12)]
+
+
+def test_one_landed_file_is_validated_by_several_tasks(spark, scratch_dir):
+    from tradelens.streaming import feed as S
+
+    base = os.path.join(scratch_dir, f"ingest-{uuid.uuid4().hex}")
+    # Made-up landed lines for the test; every tenth has no value.
+    lines = [("f", i, f"Chile;2015;010101;x;Export;{i if i % 10 else ''};1;kg;1;01_a") for i in range(200)]
+    landed = spark.createDataFrame(lines, "feed_file string, byte_offset bigint, line string").coalesce(1)
+    landed.selectExpr("*", "timestamp'2018-01-01 00:00:00' as landed_at").write.parquet(f"{base}/landing")
+    S.run_until_caught_up(S.clean_ingest(S.read_landing(spark, f"{base}/landing"), f"{base}/typed", f"{base}/quarantine", f"{base}/progress"))
+    typed = spark.read.parquet(f"{base}/typed")
+    assert len(typed.inputFiles()) == S.INGEST_TASKS
+    assert sorted(r.byte_offset for r in typed.collect()) == [i for i in range(200) if i % 10]
+    assert sorted(r.byte_offset for r in spark.read.parquet(f"{base}/quarantine").collect()) == list(range(0, 200, 10))
